@@ -31,7 +31,6 @@ from tramline.sources.feed import ALL_SCHEMAS, conform, table_path
 from tramline.session import path_join
 
 KEY = ("trip_id", "stop_sequence", "service_date")
-_LATEST = F.struct("recorded_at", "obs_id")
 
 
 def _schema(table: str) -> str:
@@ -51,7 +50,7 @@ def observation_stream(spark: SparkSession, source_dir: str, table: str = "delay
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """The row with the latest recorded_at (ties: largest obs_id) per key."""
     best = F.max_by(F.struct("obs_id", "recorded_at", "delay_minutes", "weather_condition"),
-                    _LATEST)
+                    F.struct("recorded_at", "obs_id"))
     return (rows.groupBy(*KEY).agg(best.alias("r"))
             .select(*KEY, "r.obs_id", "r.recorded_at", "r.delay_minutes", "r.weather_condition"))
 
