@@ -3,13 +3,15 @@
 Each round of a graph algorithm is a join and an aggregation. Its result is
 written to the shared work folder (``spark.checkpoint.dir``) and read back,
 which cuts the lineage: plans stay short however many rounds run, and a lost
-executor costs one round, not a recomputation from the start. Only tiny
-convergence scalars (an emptiness test, a sum) reach the driver.
+executor costs one round, not a recomputation from the start. The write also
+reports the round's convergence figures (how many states changed, by how
+much) through observed metrics, so a round is one Spark job and only those
+few scalars reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tramline.session import new_output_dir
 
@@ -23,3 +25,13 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_output_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_with(spark: SparkSession, df: DataFrame, label: str,
+                     metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning aggregate ``metrics`` computed during the write."""
+    obs = Observation(label)
+    observed = df.observe(obs, *[col.alias(name) for name, col in metrics.items()])
+    path = new_output_dir(spark, label)
+    observed.write.parquet(path)
+    return spark.read.parquet(path), obs.get

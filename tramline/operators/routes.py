@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.route_types import route_type_name
+from tramline.graph.iterate import materialize
 from tramline.operators.common import equal_width_histogram, top_k
 from tramline.operators.geo import located_stops
 from tramline.operators.timetable import distinct_calls
@@ -101,8 +102,11 @@ def route_lengths(segments: DataFrame, trips: DataFrame) -> DataFrame:
 
 def route_length_histogram(segments: DataFrame, trips: DataFrame, bins: int = 20) -> DataFrame:
     """Route lengths in equal-width bins."""
-    return equal_width_histogram(route_lengths(segments, trips), "length_km", bins,
-                                 "lower_km", "upper_km", "num_routes")
+    # One row per route: small, and written once so the histogram's two passes
+    # do not recompute the segments.
+    lengths = materialize(segments.sparkSession, route_lengths(segments, trips), "route-lengths")
+    return equal_width_histogram(lengths, "length_km", bins, "lower_km", "upper_km",
+                                 "num_routes")
 
 
 def route_speeds(segments: DataFrame, trips: DataFrame) -> DataFrame:
