@@ -23,6 +23,7 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
 MAX_ITERATIONS = 200
+_QUICK_ITERATIONS = 10
 TOLERANCE = 1e-12
 _PHASES = 3
 
@@ -86,8 +87,15 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     start = F.struct(big_l.alias("lam"), zero.alias("sin_sigma"), zero.alias("cos_sigma"),
                      zero.alias("sigma"), zero.alias("cos2_alpha"), zero.alias("cos_2sm"),
                      F.lit(False).alias("done"))
-    steps = F.sequence(F.lit(0), F.lit(MAX_ITERATIONS * _PHASES - 1))
-    staged = staged.withColumn(tmp, F.aggregate(steps, start, step))
+    # Most pairs settle within a few iterations: run a short loop for every
+    # pair, and the long one only for pairs that have not settled (the CASE
+    # branch is evaluated only when taken).
+    first = F.sequence(F.lit(0), F.lit(_QUICK_ITERATIONS * _PHASES - 1))
+    rest = F.sequence(F.lit(_QUICK_ITERATIONS * _PHASES), F.lit(MAX_ITERATIONS * _PHASES - 1))
+    staged = staged.withColumn(tmp + "q", F.aggregate(first, start, step))
+    quick = F.col(tmp + "q")
+    staged = staged.withColumn(tmp, F.when(quick["done"], quick)
+                               .otherwise(F.aggregate(rest, quick, step))).drop(tmp + "q")
     s = F.col(tmp)
     u_sq = s["cos2_alpha"] * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
     staged = staged.withColumn(tmp, F.struct(

@@ -93,8 +93,13 @@ def route_geometries(stop_times: DataFrame, trips: DataFrame, stops: DataFrame,
 
 def route_lengths(segments: DataFrame, trips: DataFrame) -> DataFrame:
     """A route's length: the largest sum of segment km over its trips."""
-    trip_len = (segments.where(F.col("distance_km").isNotNull())
-                .groupBy("trip_id").agg(F.sum("distance_km").alias("length_km")))
+    # Counting known distances in the aggregate (rather than filtering rows
+    # first) keeps the distance join a left join with the small pair table on
+    # the build side.
+    trip_len = (segments.groupBy("trip_id")
+                .agg(F.sum("distance_km").alias("length_km"),
+                     F.count("distance_km").alias("_known"))
+                .where(F.col("_known") > 0).drop("_known"))
     return (trip_len.join(trips.select("trip_id", "route_id"), "trip_id")
             .where(F.col("route_id").isNotNull())
             .groupBy("route_id").agg(F.max("length_km").alias("length_km")))

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.operators import demand as dm
+from tramline.session import new_output_dir
 from tramline.sources.feed import read_table
 
 
@@ -18,9 +19,19 @@ def _ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ridership")
 
 
-def hourly_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned total riders per date, hour and stop."""
-    return dm.hourly_ridership(_ridership(spark, data_dir))
+def hourly_ridership(spark: SparkSession, data_dir: str,
+                     output_dir: str | None = None) -> DataFrame:
+    """Cleaned total riders per date, hour and stop.
+
+    Writes the cleaned table and a one-row count of input, repeated and
+    invalid records under ``output_dir`` (a fresh work folder by default) and
+    returns the cleaned table read back.
+    """
+    out = output_dir or new_output_dir(spark, "hourly-ridership")
+    raw = _ridership(spark, data_dir)
+    dm.hourly_ridership(raw).write.mode("overwrite").parquet(f"{out}/hourly_ridership")
+    dm.hourly_ridership_report(raw).write.mode("overwrite").parquet(f"{out}/cleaning_report")
+    return spark.read.parquet(f"{out}/hourly_ridership")
 
 
 def ridership_calendar(spark: SparkSession, data_dir: str,
