@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tramline.operators import demand_sql as ds, timetable_sql as ts
-from tramline.plans import delays, demand, network, timetable
+from tramline.plans import delays, demand, jobs, network, timetable
 
 CASES = {
     "normalize_times": (timetable.normalize_times, ts.NORMALIZE_TIMES),
@@ -22,6 +22,9 @@ CASES = {
     "located_stops": (timetable.located_stops, ts.LOCATED_STOPS),
     "network_center": (timetable.network_center, ts.NETWORK_CENTER),
     "route_stops": (timetable.route_stops, ts.ROUTE_STOPS),
+    "route_patterns": (timetable.route_patterns, ts.ROUTE_PATTERNS),
+    "route_geometries": (timetable.route_geometries, ts.ROUTE_GEOMETRIES),
+    "demand_forecast_run": (jobs.demand_forecast_run, ds.DEMAND_FORECAST_RUN_7_DAYS),
     "top_routes_by_trips": (timetable.top_routes_by_trips, ts.TOP_ROUTES_BY_TRIPS_TOP10),
     "top_routes_by_stops": (timetable.top_routes_by_stops, ts.TOP_ROUTES_BY_STOPS_TOP10),
     "rush_hour_slowest_routes": (timetable.rush_hour_slowest_routes,

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.operators.timetable import consecutive_calls, pair_distances, timed_segments
+from tramline.operators.timetable import consecutive_calls, pair_distances
 from tramline.session import new_output_dir
 
 WEIGHT_TYPES = ("travel_time", "distance", "uniform")
@@ -164,7 +164,3 @@ def build_network(spark: SparkSession, stop_times: DataFrame, stops: DataFrame,
         vertices = spark.read.parquet(f"{out}/vertices")
     return Network(vertices, edges, weight_type, COST_SCALE[weight_type])
 
-
-def segments_for_edges(stop_times: DataFrame) -> DataFrame:
-    """Timed segments without distances, for callers that only need times."""
-    return timed_segments(stop_times)

@@ -271,3 +271,26 @@ SELECT g.bin,
             ELSE g.lo + g.bin * (g.hi - g.lo) / 30 END AS upper_minutes,
        CAST(coalesce(c.n, 0) AS BIGINT) AS num_rows
 FROM grid g LEFT JOIN counts c ON g.bin = c.bin"""
+
+_PATTERNS = """
+calls AS (SELECT DISTINCT trip_id, stop_sequence, stop_id FROM stop_times
+          WHERE trip_id IS NOT NULL),
+trip_patterns AS (SELECT trip_id, list(stop_id ORDER BY stop_sequence) AS pattern
+                  FROM calls GROUP BY trip_id),
+patterns AS (SELECT t.route_id, p.pattern, count(*) AS num_trips
+             FROM trip_patterns p JOIN trips t ON p.trip_id = t.trip_id
+             WHERE t.route_id IS NOT NULL GROUP BY t.route_id, p.pattern)"""
+
+ROUTE_PATTERNS = f"WITH {_PATTERNS}\nSELECT route_id, pattern, num_trips FROM patterns"
+
+ROUTE_GEOMETRIES = f"""WITH {_PATTERNS},
+positions AS (SELECT route_id, pattern, unnest(pattern) AS stop_id,
+                     unnest(range(len(pattern))) AS pos FROM patterns),
+located AS (SELECT stop_id, stop_lat AS lat, stop_lon AS lon FROM stops
+            WHERE stop_lat IS NOT NULL AND stop_lon IS NOT NULL
+              AND NOT isnan(stop_lat) AND NOT isnan(stop_lon)),
+points AS (SELECT p.route_id, p.pattern,
+                  list({{'lat': l.lat, 'lon': l.lon}} ORDER BY p.pos) AS points
+           FROM positions p JOIN located l ON p.stop_id = l.stop_id
+           GROUP BY p.route_id, p.pattern)
+SELECT route_id, pattern, points FROM points WHERE len(points) > 1"""

@@ -73,9 +73,7 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     model = delay_plans.fitted_model(spark, data_dir)
     metrics = ml.regression_metrics(model.predict(ml.with_split(
         delay_plans.training_set(spark, data_dir))))
-    test_r2 = metrics.where(F.col("split") == "test").select(F.col("r2").alias("test_r2"))
-    test_r2 = spark.range(1).select().crossJoin(test_r2.unionByName(
-        spark.createDataFrame([], "test_r2 double"))).agg(F.max("test_r2").alias("test_r2"))
+    test_r2 = metrics.where(F.col("split") == "test").agg(F.max("r2").alias("test_r2"))
     forecast = demand_forecast_run(spark, data_dir, output_dir=f"{out}/demand")
     total = dm.forecast_totals(dm.daily_forecast(forecast)).select("total_forecast").withColumnRenamed(
         "total_forecast", "forecast_total")

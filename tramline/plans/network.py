@@ -17,13 +17,24 @@ from tramline.session import new_output_dir
 from tramline.sources.feed import read_table
 
 
+_NETWORKS: dict[tuple, Network] = {}
+
+
 def load_network(spark: SparkSession, feed_dir: str,
                  weight_type: str = "travel_time") -> Network:
-    """Build and persist the routing graph of the feed in ``feed_dir``."""
-    st = read_table(spark, feed_dir, "stop_times")
-    stops = read_table(spark, feed_dir, "stops")
-    transfers = read_table(spark, feed_dir, "transfers", required=False)
-    return build.build_network(spark, st, stops, transfers, weight_type)
+    """Build and persist the routing graph of the feed in ``feed_dir``.
+
+    The persisted graph is kept per session, input folder and weight type, so
+    the graph queries of one process build it once (inputs are taken to be
+    unchanged while a session runs).
+    """
+    key = (id(spark), feed_dir, weight_type)
+    if key not in _NETWORKS:
+        st = read_table(spark, feed_dir, "stop_times")
+        stops = read_table(spark, feed_dir, "stops")
+        transfers = read_table(spark, feed_dir, "transfers", required=False)
+        _NETWORKS[key] = build.build_network(spark, st, stops, transfers, weight_type)
+    return _NETWORKS[key]
 
 
 def ride_edges(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
@@ -90,7 +101,8 @@ def degree_centrality(spark: SparkSession, feed_dir: str) -> DataFrame:
     return centrality.degree_centrality(load_network(spark, feed_dir))
 
 
-def betweenness_centrality(spark: SparkSession, feed_dir: str, batches: int = 1) -> DataFrame:
+def betweenness_centrality(spark: SparkSession, feed_dir: str,
+                           batches: int | None = None) -> DataFrame:
     """Exact weighted betweenness of every stop."""
     return centrality.betweenness_centrality(spark, load_network(spark, feed_dir), batches)
 
@@ -102,7 +114,8 @@ def sampled_betweenness(spark: SparkSession, feed_dir: str, fraction: float = 0.
                                              sample_fraction=fraction, seed=seed)
 
 
-def closeness_centrality(spark: SparkSession, feed_dir: str, batches: int = 1) -> DataFrame:
+def closeness_centrality(spark: SparkSession, feed_dir: str,
+                         batches: int | None = None) -> DataFrame:
     """Weighted closeness of every stop."""
     return centrality.closeness_centrality(spark, load_network(spark, feed_dir), batches)
 

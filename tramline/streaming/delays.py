@@ -39,12 +39,17 @@ def _schema(table: str) -> str:
 
 def observation_stream(spark: SparkSession, source_dir: str, table: str = "delay_observations",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` found in ``source_dir`` (new files are picked up)."""
-    reader = (spark.readStream.schema(_schema(table))
-              .option("pathGlobFilter", table_path("", table).lstrip("/")))
+    """Stream the Parquet data of ``table`` in ``source_dir``; new files are picked up.
+
+    The table may be one file or a folder of part files. The path is given as
+    a glob that matches exactly the table's name (its last letter as a
+    one-letter class), which the file source accepts in both layouts.
+    """
+    path = table_path(source_dir, table)
+    reader = spark.readStream.schema(_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(source_dir), table)
+    return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]"), table)
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
