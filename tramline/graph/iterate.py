@@ -35,3 +35,40 @@ def materialize_with(spark: SparkSession, df: DataFrame, label: str,
     path = new_output_dir(spark, label)
     observed.write.parquet(path)
     return spark.read.parquet(path), obs.get
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+class RoundStore:
+    """Writes the state of successive rounds of one loop.
+
+    Each round's state replaces the previous one: once a round is committed,
+    the folder of the round before it (written by this store in this run) is
+    removed, so a long loop keeps two states on disk, not all of them. The
+    last state stays for the caller.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label, self._previous = spark, label, None
+
+    def write(self, df: DataFrame, metrics: dict[str, Column] | None = None
+              ) -> tuple[DataFrame, dict]:
+        path = new_output_dir(self.spark, self.label)
+        stats: dict = {}
+        if metrics:
+            obs = Observation(self.label)
+            df = df.observe(obs, *[col.alias(name) for name, col in metrics.items()])
+            df.write.parquet(path)
+            stats = obs.get
+        else:
+            df.write.parquet(path)
+        if self._previous is not None:
+            _delete(self.spark, self._previous)
+        self._previous = path
+        return self.spark.read.parquet(path), stats
