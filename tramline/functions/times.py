@@ -40,14 +40,16 @@ def gtfs_seconds(text: Column | str) -> Column:
 
     After trimming white space the text must split on ':' into at least three
     fields whose first three are unsigned decimal integers: hours 0..47,
-    minutes 0..59 and seconds 0..59. Further fields are ignored. One regular
-    expression validates and captures the fields, which keeps the generated
-    code small.
+    minutes 0..59 and seconds 0..59. Further fields are ignored.
+
+    One regular-expression pass does the work: a valid time is rewritten to
+    ``h:m:s`` from its captured fields, and any other text (the second
+    alternative) to ``::``, whose empty fields cast to null.
     """
-    text = _as_col(text)
-    field = lambda i: F.regexp_extract(text, _TIME_PATTERN, i).cast("int")
-    return F.when(text.rlike(_TIME_PATTERN),
-                  field(1) * 3600 + field(2) * 60 + field(3)).cast("int")
+    canonical = F.regexp_replace(_as_col(text), _TIME_PATTERN + "|^.*$", "$1:$2:$3")
+    fields = F.split(canonical, ":")
+    h, m, s = (F.get(fields, i).try_cast("int") for i in range(3))
+    return (h * 3600 + m * 60 + s).cast("int")
 
 
 def with_gtfs_seconds(df: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -88,7 +88,9 @@ def stop_event_features(stop_times: DataFrame, trips: DataFrame, routes: DataFra
 
     Left joins keep calls whose trip, route or stop is unknown, with nulls.
     """
-    calls = with_terminal_flags(with_times(stop_times), first_stop)
+    # The flags window shuffles by trip first, so the time parsing runs after
+    # that shuffle, spread over its partitions rather than over the scan's.
+    calls = with_times(with_terminal_flags(stop_times, first_stop))
     trip_dim = trips.select("trip_id", "route_id")
     route_dim = routes.select("route_id", "route_type")
     stop_dim = stops.select("stop_id", "stop_name", "stop_lat", "stop_lon")
@@ -120,23 +122,28 @@ def consecutive_calls(stop_times: DataFrame) -> DataFrame:
 
     Calls are ordered by ``stop_sequence`` within ``trip_id``; a call repeated
     at the same sequence is a copy and counts once. One shuffle by trip.
-    Columns: trip_id, from/to stop id and sequence, departure and arrival text
-    and seconds.
+    Each call's times are parsed once, after that shuffle and before the
+    pairing, so a filter on the seconds reads a column instead of parsing
+    again. Columns: trip_id, from/to stop id and sequence, departure and
+    arrival text and seconds.
     """
-    calls = distinct_calls(stop_times.select("trip_id", "stop_sequence", "stop_id",
-                                             "arrival_time", "departure_time"))
-    nxt = {c: F.lead(c).over(_trip_order()) for c in ("stop_id", "stop_sequence", "arrival_time")}
-    pairs = (calls
-             .select("trip_id",
+    calls = with_gtfs_seconds(
+        distinct_calls(stop_times.select("trip_id", "stop_sequence", "stop_id",
+                                         "arrival_time", "departure_time")),
+        {"departure_seconds": "departure_time", "arrival_seconds": "arrival_time"})
+    nxt = {c: F.lead(c).over(_trip_order())
+           for c in ("stop_id", "stop_sequence", "arrival_time", "arrival_seconds")}
+    return (calls
+            .select("trip_id",
                     F.col("stop_id").alias("from_stop_id"),
                     nxt["stop_id"].alias("to_stop_id"),
                     F.col("stop_sequence").alias("from_stop_sequence"),
                     nxt["stop_sequence"].alias("to_stop_sequence"),
                     "departure_time",
-                    nxt["arrival_time"].alias("arrival_time"))
+                    nxt["arrival_time"].alias("arrival_time"),
+                    "departure_seconds",
+                    nxt["arrival_seconds"].alias("arrival_seconds"))
             .where(F.col("to_stop_sequence").isNotNull()))
-    return with_gtfs_seconds(pairs, {"departure_seconds": "departure_time",
-                                     "arrival_seconds": "arrival_time"})
 
 
 def pair_distances(pairs: DataFrame, stops: DataFrame) -> DataFrame:
