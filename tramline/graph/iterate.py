@@ -24,7 +24,7 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the work folder and read it back."""
     path = new_output_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_with(spark: SparkSession, df: DataFrame, label: str,
@@ -34,7 +34,7 @@ def materialize_with(spark: SparkSession, df: DataFrame, label: str,
     observed = df.observe(obs, *[col.alias(name) for name, col in metrics.items()])
     path = new_output_dir(spark, label)
     observed.write.parquet(path)
-    return spark.read.parquet(path), obs.get
+    return spark.read.schema(df.schema).parquet(path), obs.get
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -71,4 +71,15 @@ class RoundStore:
         if self._previous is not None:
             _delete(self.spark, self._previous)
         self._previous = path
-        return self.spark.read.parquet(path), stats
+        return self.spark.read.schema(df.schema).parquet(path), stats
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Hand ``df`` (read from the last state) to the caller; its folder stays."""
+        self._previous = None
+        return df
+
+    def close(self) -> None:
+        """Remove the last state when the caller does not need it."""
+        if self._previous is not None:
+            _delete(self.spark, self._previous)
+            self._previous = None
