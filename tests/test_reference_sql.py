@@ -7,7 +7,8 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tramline.operators import demand_sql as ds, timetable_sql as ts
+from tramline.operators import calendar_sql as cs, delays_sql as dq, demand_sql as ds
+from tramline.operators import timetable_sql as ts
 from tramline.plans import delays, demand, jobs, network, timetable
 
 CASES = {
@@ -54,6 +55,8 @@ CASES = {
     "demand_forecast": (demand.demand_forecast, ds.DEMAND_FORECAST_7_DAYS),
     "daily_forecast": (demand.daily_forecast, ds.DAILY_FORECAST_7_DAYS),
     "forecast_totals": (demand.forecast_totals, ds.FORECAST_TOTALS_7_DAYS),
+    "service_day_trips": (timetable.service_day_trips, cs.SERVICE_DAY_TRIPS),
+    "stop_delay_hotspots": (delays.stop_delay_hotspots, dq.STOP_DELAY_HOTSPOTS_TOP20),
 }
 
 SCALES = [s for s in os.environ.get("TRAMLINE_TEST_SCALES", "sf0.01,odd").split(",") if s]

@@ -11,11 +11,11 @@ approximate variant uses ``percentile_approx`` sketches for unbounded domains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.route_types import route_type_plot_label
-from tramline.operators.common import equal_width_histogram
+from tramline.operators.common import equal_width_histogram, top_k
 from tramline.operators.timetable import distinct_calls, stop_event_features
 
 #: Model inputs, in the order the model sees them.
@@ -87,3 +87,46 @@ def approximate_delay_quantiles(training: DataFrame, accuracy: int = 10_000) ->
             .select("route_type", "num_rows", "min_delay", F.col("q")[0].alias("q1_delay"),
                     F.col("q")[1].alias("median_delay"), F.col("q")[2].alias("q3_delay"),
                     "max_delay"))
+
+
+#: A delay above this many minutes counts as late in the hotspot report.
+LATE_MINUTES = 5.0
+
+
+def stop_delay_hotspots(stop_times: DataFrame, observations: DataFrame, stops: DataFrame,
+                        min_observations: int = 20, k: int | None = 20) -> DataFrame:
+    """Stops ranked by mean observed delay, where delays build up.
+
+    Each delivered observation counts once. Its stop is the one it reports,
+    or, when it names none, the stop of its call in the timetable (trip and
+    sequence). Stops with fewer than ``min_observations`` delays are left out
+    so that a handful of readings cannot top the list. Ranked by mean delay,
+    then stop id; ``k`` keeps the first k (``None`` keeps all).
+
+    The per-stop aggregation is partial (map-side), so a stop that holds a
+    large share of all observations, such as a hub, adds one row per task to
+    the shuffle, not its observations.
+    """
+    obs = (unique_observations(observations).where(F.col(LABEL).isNotNull())
+           .select("trip_id", "stop_sequence", F.col("stop_id").alias("reported_stop"), LABEL))
+    calls = distinct_calls(stop_times.select("trip_id", "stop_sequence", "stop_id"))
+    located = (obs.join(calls, ["trip_id", "stop_sequence"], "left")
+               .select(F.coalesce("reported_stop", "stop_id").alias("stop_id"), LABEL))
+    d = F.col(LABEL)
+    per_stop = (located.where(F.col("stop_id").isNotNull()).groupBy("stop_id")
+                .agg(F.count(F.lit(1)).alias("num_observations"), F.avg(d).alias("mean_delay"),
+                     F.max(d).alias("max_delay"),
+                     F.avg((d > LATE_MINUTES).cast("double")).alias("share_late"))
+                .where(F.col("num_observations") >= min_observations))
+    order = [F.desc("mean_delay"), F.asc("stop_id")]
+    cols = ["stop_id", "num_observations", "mean_delay", "max_delay", "share_late"]
+    if k is None:
+        # one row per qualifying stop, so the ranking window is bounded by the network
+        ranked = per_stop.withColumn("rank", F.row_number().over(Window.orderBy(*order))
+                                     .cast("int")).select("rank", *cols)
+    else:
+        ranked = top_k(per_stop, order, k, cols)
+    names = stops.select("stop_id", "stop_name")
+    return (ranked.join(names, "stop_id", "left")
+            .select("rank", "stop_id", "stop_name", "num_observations", "mean_delay",
+                    "max_delay", "share_late"))

@@ -181,3 +181,11 @@ def delay_model_training(spark: SparkSession, data_dir: str,
     result = spark.createDataFrame(values, "metric string, value double")
     result.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics").select("metric", F.col("value").cast("double"))
+
+
+def stop_delay_hotspots(spark: SparkSession, data_dir: str, min_observations: int = 20,
+                        k: int | None = 20) -> DataFrame:
+    """The k stops with the highest mean observed delay among those observed often enough."""
+    st, obs, stops = (read_table(spark, data_dir, t)
+                      for t in ("stop_times", "delay_observations", "stops"))
+    return dl.stop_delay_hotspots(st, obs, stops, min_observations, k)

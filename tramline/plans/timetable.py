@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramline.operators import geo, routes as rt, timetable as tt
+from tramline.operators import calendar as cal, geo, routes as rt, timetable as tt
 from tramline.sources.feed import load_feed, read_table
 
 
@@ -148,3 +148,11 @@ def top_routes_by_stops(spark: SparkSession, feed_dir: str, k: int = 10) -> Data
     """The k routes with the most calls per trip on average."""
     st, trips = _tables(spark, feed_dir, "stop_times", "trips")
     return rt.top_routes_by_stops(st, trips, k)
+
+
+def service_day_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Services and trips running on each service date of the calendar."""
+    trips = read_table(spark, feed_dir, "trips")
+    calendar = read_table(spark, feed_dir, "calendar", required=False)
+    calendar_dates = read_table(spark, feed_dir, "calendar_dates", required=False)
+    return cal.service_day_trips(trips, calendar, calendar_dates)
