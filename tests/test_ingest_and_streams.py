@@ -91,3 +91,10 @@ def test_hourly_stream_matches_batch(spark):
     got = {(r.route_type, r.window_start.hour): (r.num_observations, r.mean_delay_minutes)
            for r in streams.hourly_delays(spark, f"{out}/table").collect()}
     assert got == {(3, 8): (2, 3.0), (None, 9): (1, 1.0)}
+    # A de-duplication horizon that covers every repeated delivery gives the same groups.
+    bounded = tempfile.mkdtemp()
+    streams.run_hourly_delays(spark, src, src, f"{bounded}/table", f"{bounded}/checkpoint",
+                              dedup_horizon="2 days")
+    again = {(r.route_type, r.window_start.hour): (r.num_observations, r.mean_delay_minutes)
+             for r in streams.hourly_delays(spark, f"{bounded}/table").collect()}
+    assert again == got

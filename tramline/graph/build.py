@@ -149,7 +149,16 @@ def build_network(spark: SparkSession, stop_times: DataFrame, stops: DataFrame,
     algorithm starts from a short, fault-tolerant lineage."""
     check_weight_type(weight_type)
     rides = ride_edges(stop_times, stops, weight_type)
+    if persist:
+        # Vertices and the routing graph both read the ride edges; writing them
+        # once (a table bounded by the network) keeps the timetable to one pass.
+        out = new_output_dir(spark, "network")
+        rides.write.parquet(f"{out}/rides")
+        rides = spark.read.schema(rides.schema).parquet(f"{out}/rides")
     vertices = network_vertices(stops, rides)
+    if persist:
+        vertices.write.parquet(f"{out}/vertices")
+        vertices = spark.read.schema(vertices.schema).parquet(f"{out}/vertices")
     if transfers is not None:
         trans = transfer_edges(transfers, vertices, stops, weight_type)
         edges = network_edges(rides, trans)
@@ -157,10 +166,7 @@ def build_network(spark: SparkSession, stop_times: DataFrame, stops: DataFrame,
         edges = rides.withColumn("edge_type", F.lit("ride"))
     edges = edges.withColumn("cost", _cost_of(weight_type))
     if persist:
-        out = new_output_dir(spark, "network")
         edges.write.parquet(f"{out}/edges")
-        vertices.write.parquet(f"{out}/vertices")
-        edges = spark.read.parquet(f"{out}/edges")
-        vertices = spark.read.parquet(f"{out}/vertices")
+        edges = spark.read.schema(edges.schema).parquet(f"{out}/edges")
     return Network(vertices, edges, weight_type, COST_SCALE[weight_type])
 

@@ -11,6 +11,8 @@ few scalars reach the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tramline.session import new_output_dir
@@ -20,21 +22,38 @@ class RoundLimitExceeded(RuntimeError):
     """An iterative algorithm did not converge within its round limit."""
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+def _save(spark: SparkSession, df: DataFrame, path: str, label: str,
+          bucket_by: tuple[str, ...] | None) -> tuple[str | None, DataFrame]:
+    """Write ``df`` to ``path`` and read it back; bucketed by ``bucket_by`` when set.
+
+    A bucketed table keeps its hash partitioning when read back, so a later
+    join on those keys with a side hash-partitioned the same way (for example
+    by its own aggregation) does not shuffle the table again. Returns the
+    table's catalog name (None when not bucketed) and the data.
+    """
+    if not bucket_by:
+        df.write.parquet(path)
+        return None, spark.read.schema(df.schema).parquet(path)
+    name = f"tramline_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *bucket_by).option("path", path).saveAsTable(name)
+    return name, spark.table(name)
+
+
+def materialize(spark: SparkSession, df: DataFrame, label: str,
+                bucket_by: tuple[str, ...] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder under the work folder and read it back."""
-    path = new_output_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _save(spark, df, new_output_dir(spark, label), label, bucket_by)[1]
 
 
 def materialize_with(spark: SparkSession, df: DataFrame, label: str,
-                     metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+                     metrics: dict[str, Column],
+                     bucket_by: tuple[str, ...] | None = None) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregate ``metrics`` computed during the write."""
     obs = Observation(label)
     observed = df.observe(obs, *[col.alias(name) for name, col in metrics.items()])
-    path = new_output_dir(spark, label)
-    observed.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), obs.get
+    _, state = _save(spark, observed, new_output_dir(spark, label), label, bucket_by)
+    return state, obs.get
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -54,24 +73,33 @@ class RoundStore:
     last state stays for the caller.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.spark, self.label, self._previous = spark, label, None
+    def __init__(self, spark: SparkSession, label: str,
+                 bucket_by: tuple[str, ...] | None = None):
+        self.spark, self.label, self.bucket_by = spark, label, bucket_by
+        self._previous: tuple[str, str | None] | None = None
 
     def write(self, df: DataFrame, metrics: dict[str, Column] | None = None
               ) -> tuple[DataFrame, dict]:
         path = new_output_dir(self.spark, self.label)
         stats: dict = {}
+        obs = None
         if metrics:
             obs = Observation(self.label)
             df = df.observe(obs, *[col.alias(name) for name, col in metrics.items()])
-            df.write.parquet(path)
+        table, state = _save(self.spark, df, path, self.label, self.bucket_by)
+        if obs is not None:
             stats = obs.get
-        else:
-            df.write.parquet(path)
+        self._release()
+        self._previous = (path, table)
+        return state, stats
+
+    def _release(self) -> None:
         if self._previous is not None:
-            _delete(self.spark, self._previous)
-        self._previous = path
-        return self.spark.read.schema(df.schema).parquet(path), stats
+            path, table = self._previous
+            if table is not None:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            _delete(self.spark, path)
+            self._previous = None
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Hand ``df`` (read from the last state) to the caller; its folder stays."""
@@ -80,6 +108,4 @@ class RoundStore:
 
     def close(self) -> None:
         """Remove the last state when the caller does not need it."""
-        if self._previous is not None:
-            _delete(self.spark, self._previous)
-            self._previous = None
+        self._release()
