@@ -57,6 +57,7 @@ CASES = {
     "forecast_totals": (demand.forecast_totals, ds.FORECAST_TOTALS_7_DAYS),
     "service_day_trips": (timetable.service_day_trips, cs.SERVICE_DAY_TRIPS),
     "stop_delay_hotspots": (delays.stop_delay_hotspots, dq.STOP_DELAY_HOTSPOTS_TOP20),
+    "route_delay_profile": (delays.route_delay_profile, dq.ROUTE_DELAY_PROFILE),
 }
 
 SCALES = [s for s in os.environ.get("TRAMLINE_TEST_SCALES", "sf0.01,odd").split(",") if s]

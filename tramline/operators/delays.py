@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tramline.functions.route_types import route_type_plot_label
 from tramline.operators.common import equal_width_histogram, top_k
-from tramline.operators.timetable import distinct_calls, stop_event_features
+from tramline.operators.timetable import distinct_calls, stop_event_features, with_times
 
 #: Model inputs, in the order the model sees them.
 FEATURES = ("hour", "is_rush_hour", "route_type", "time_period", "route_type_name",
@@ -130,3 +130,27 @@ def stop_delay_hotspots(stop_times: DataFrame, observations: DataFrame, stops: D
     return (ranked.join(names, "stop_id", "left")
             .select("rank", "stop_id", "stop_name", "num_observations", "mean_delay",
                     "max_delay", "share_late"))
+
+
+def route_delay_profile(stop_times: DataFrame, trips: DataFrame,
+                        observations: DataFrame) -> DataFrame:
+    """Observed delay per route and hour of day: count, mean, maximum and share late.
+
+    The hour is that of the observed call's timetabled arrival (as in the
+    delay model's features), and the route that of its trip. Each delivered
+    observation counts once; calls without a parsable arrival or a known trip
+    are left out. The aggregation is partial, so a route with most of the
+    observations adds one row per task and hour to the shuffle.
+    """
+    calls = with_times(distinct_calls(stop_times.select(
+        "trip_id", "stop_sequence", "arrival_time", "departure_time"))).select(
+        "trip_id", "stop_sequence", "hour")
+    obs = (unique_observations(observations).where(F.col(LABEL).isNotNull())
+           .select("trip_id", "stop_sequence", LABEL))
+    rows = (obs.join(calls, ["trip_id", "stop_sequence"])
+            .join(trips.select("trip_id", "route_id"), "trip_id")
+            .where(F.col("route_id").isNotNull() & F.col("hour").isNotNull()))
+    d = F.col(LABEL)
+    return rows.groupBy("route_id", "hour").agg(
+        F.count(F.lit(1)).alias("num_observations"), F.avg(d).alias("mean_delay"),
+        F.max(d).alias("max_delay"), F.avg((d > LATE_MINUTES).cast("double")).alias("share_late"))

@@ -189,3 +189,10 @@ def stop_delay_hotspots(spark: SparkSession, data_dir: str, min_observations: in
     st, obs, stops = (read_table(spark, data_dir, t)
                       for t in ("stop_times", "delay_observations", "stops"))
     return dl.stop_delay_hotspots(st, obs, stops, min_observations, k)
+
+
+def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed delay of every route at every hour of day."""
+    st, trips, obs = (read_table(spark, data_dir, t)
+                      for t in ("stop_times", "trips", "delay_observations"))
+    return dl.route_delay_profile(st, trips, obs)
