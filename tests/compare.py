@@ -44,13 +44,40 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    """Like :func:`_norm` but keeps floats whole, for the comparison itself."""
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else v
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    return _norm(v)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row[0])
 
 
 def normalized(rows, columns):
-    out = [tuple(_norm(r[c]) for c in columns) for r in rows]
-    return sorted(out, key=_key)
+    """Rows sorted by their values rounded to six places, each kept with its exact values."""
+    out = [(tuple(_norm(r[c]) for c in columns), tuple(_plain(r[c]) for c in columns))
+           for r in rows]
+    return [exact for _, exact in sorted(out, key=_key)]
+
+
+def _same(a, b) -> bool:
+    """Equal, with floats equal to within 1e-9 (absolute or relative).
+
+    Two engines may add doubles in different orders and differ in the last
+    bits; rounding both to six places would still disagree when the exact
+    value lies on a rounding boundary.
+    """
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str) -> None:
@@ -62,4 +89,4 @@ def assert_same(spark_df, con, sql: str) -> None:
     want = normalized([dict(zip(names, r)) for r in rel.fetchall()], cols)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
