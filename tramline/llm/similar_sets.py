@@ -9,10 +9,10 @@ a join on (size band, part, parity). Overlapping size bands let each linked
 pair share one P. A shorter bit sketch, whose Hamming distance is also a lower
 bound of d, then drops most false pairs before the texts are compared.
 
-* Up to about a hundred differing shingles P exceeds the bound on d, so no
-  linked pair is missed. Larger texts have fewer parts than that; P is then set
-  so that 32 parts are expected to agree at the very threshold, and a pair
-  meets in fewer than five of them with a chance below one in a billion.
+* For small sets P exceeds the bound on d, so no linked pair is missed. Larger
+  sets have fewer parts than that; P is then set so that 32 parts with shingles
+  are expected to agree at the very threshold, and a pair meets in fewer than
+  five of them with a chance below one in a billion.
 * Equal sets count as one class, so copies are never paired with each other.
 * In a part that many classes share, members are compared with one of them,
   not with each other; only those that this leaves in another component are
@@ -42,42 +42,50 @@ PERCENT = 80
 BAND_GROWTH = 1.6
 #: A part that more classes share is skipped where other parts must agree too.
 CROWDED = 64
+#: Members of shared parts are compared with single members for so many turns at most, and with
+#: all that are still in other components once those are no more than so many per row.
+HUB_TURNS = 8
+PAIRS_PER_ROW = 2
 _SKETCH_BITS = 1024
 _SKETCH_SCHEMA = ("doc_id bigint, member bigint, main boolean, n_shingles bigint, set_hash bigint, "
                   "bits array<bigint>, band int, spare int, parts array<bigint>")
 
 
-def size_bands(n: int, percent: int) -> Iterator[tuple[int, int]]:
-    """The bands of a set size, each with the most shingles in which a linked pair of it differs."""
-    widest = 100 / percent
+def size_bands(n: int, percent: int) -> Iterator[int]:
+    """The bands of a set size; two sets that can be linked share at least one."""
     for band in range(int(math.log(n) / math.log(BAND_GROWTH) + 1e-9), -1, -1):
-        top = int(widest * BAND_GROWTH ** (band + 1))
-        if n > top:
+        if n > _top(band, percent):
             return
-        yield band, int(2 * top * (100 - percent) / (100 + percent))
+        yield band
 
 
-def part_count(differing: int) -> tuple[int, int]:
-    """Parts of a band, and how many of a text's parts may be left out of the join."""
-    sure = int(1.2 * (differing + 1)) + 3
-    low, high = 1, sure
-    while low < high:
-        mid = (low + high) // 2
-        if mid * math.exp(-differing / mid) >= 32:
-            high = mid
-        else:
-            low = mid + 1
-    return low, sure - differing - 1 if low == sure else 4
+def _top(band: int, percent: int) -> int:
+    return int(100 / percent * BAND_GROWTH ** (band + 1))
+
+
+def most_differing(n: int, percent: int) -> int:
+    """In how many shingles a set of n can differ from one that it is linked with."""
+    return (n + 100 * n // percent) * (100 - percent) // (100 + percent)
+
+
+def part_count(band: int, percent: int) -> tuple[int, bool]:
+    """The parts of a band, and whether more agree for certain than can differ."""
+    top = _top(band, percent)
+    sure = int(1.25 * (most_differing(top, percent) + 1)) + 4
+
+    def agreeing(parts: int, n: float) -> float:
+        common = 2 * percent / (100 + percent) * n
+        return parts * math.exp(-most_differing(int(n), percent) / parts) * (1 - math.exp(-common / parts))
+
+    for parts in range(32, sure):
+        if min(agreeing(parts, top), agreeing(parts, BAND_GROWTH ** band)) >= 32:
+            return parts, False
+    return sure, True
 
 
 def _sketches(percent: int, size: int):
     """Per text and size band: the set's size, hash and bit sketch, and its parts' parities."""
-    plans: dict[int, list[tuple[int, int, int]]] = {}
-
-    def plan(n: int) -> list[tuple[int, int, int]]:
-        if n not in plans:
-            plans[n] = [(band, *part_count(d)) for band, d in size_bands(n, percent)]
-        return plans[n]
+    counts: dict[int, tuple[int, bool]] = {}
 
     def rows(found: np.ndarray) -> Iterator[tuple]:
         n = len(found)
@@ -88,12 +96,15 @@ def _sketches(percent: int, size: int):
         whole = int(mix(np.array([mixed.sum(dtype=np.uint64) ^ np.uint64(n)])).view(np.int64)[0])
         bits = np.bincount((mixed & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS) & 1
         bits = np.packbits(bits.astype(np.uint8)).view(np.int64)
-        for k, (band, parts, spare) in enumerate(plan(n)):
+        for k, band in enumerate(size_bands(n, percent)):
+            if band not in counts:
+                counts[band] = part_count(band, percent)
+            parts, certain = counts[band]
             place = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             begins = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
             parity = np.bitwise_xor.reduceat(mixed, begins)
             names = place[begins]
-            spare -= parts - len(begins)
+            spare = len(begins) - most_differing(n, percent) - 1 if certain else 4
             if spare < 0:
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names, assume_unique=True)
                 names = np.concatenate([names, empty])
@@ -131,25 +142,20 @@ def _compare(percent: int, size: int):
     return run
 
 
-def _alike(spark: SparkSession, pairs: DataFrame, classes: DataFrame, texts: DataFrame,
-           percent: int, size: int) -> DataFrame:
+def _alike(spark: SparkSession, pairs: DataFrame, held: DataFrame, percent: int, size: int) -> DataFrame:
     """The (a, b) class pairs that are linked: sizes and bit sketches first, then the texts."""
-    def side(name: str) -> DataFrame:
-        return classes.select(F.col("set_hash").alias(name), F.col("bits").alias(f"bits_{name}"),
-                              F.col("n_shingles").alias(f"n_{name}"), F.col("member").alias(f"member_{name}"))
+    def side(name: str, *columns: str) -> DataFrame:
+        return held.select(F.col("set_hash").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     distance = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                            F.lit(0), lambda total, x: total + x)
-    near = (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                    & ((100 + percent) * distance <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
-            .select("a", "b", "member_a", "member_b"))
-    near = materialize(spark, near, "sketch-pairs")
-    wanted = near.select(F.explode(F.array("member_a", "member_b")).alias("member")).distinct()
-    held = materialize(spark, texts.join(wanted, "member", "left_semi"), "sketch-texts")
-    both = (near.join(held.select(F.col("member").alias("member_a"), F.col("text").alias("text_a")), "member_a")
-            .join(held.select(F.col("member").alias("member_b"), F.col("text").alias("text_b")), "member_b")
-            .select("a", "b", "text_a", "text_b"))
+    near = (pairs.join(side("a", "bits", "n_shingles"), "a").join(side("b", "bits", "n_shingles"), "b")
+            .filter((100 * F.least("n_shingles_a", "n_shingles_b")
+                     >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+                    & ((100 + percent) * distance
+                       <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))))
+            .select("a", "b"))
+    both = near.join(side("a", "text"), "a").join(side("b", "text"), "b")
     return materialize(spark, both.mapInPandas(_compare(percent, size), "a bigint, b bigint"), "set-links")
 
 
@@ -171,6 +177,39 @@ def _uncrowded(meetings: DataFrame) -> DataFrame:
             .filter("not crowded or held > spare").select("part", "a"))
 
 
+def _with_labels(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each class's component, which is the class itself while nothing links it."""
+    return (meetings.join(labels.withColumnRenamed("node", "a"), "a", "left")
+            .select("part", "a", F.coalesce("component", "a").alias("label")))
+
+
+def _pairs_apart(met: DataFrame) -> int:
+    """How many pairs share a part but not a component, counting a pair in each of its parts."""
+    sizes = met.groupBy("part", "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    sizes = sizes.groupBy("part").agg((F.pow(F.sum("n"), F.lit(2.0)) - F.sum(F.col("n") * F.col("n"))).alias("n"))
+    return int((sizes.agg(F.sum("n")).first()[0] or 0) / 2)
+
+
+def _hub_pairs(met: DataFrame, turn: int) -> DataFrame:
+    """In each part, one member against all of other components; another member each turn."""
+    order = F.xxhash64("a", F.lit(turn))
+    hubs = met.groupBy("part").agg(F.min_by(F.struct("a", "label"), order).alias("hub"))
+    return _ordered(met.join(hubs, "part").filter("label <> hub.label"), F.col("hub.a"))
+
+
+def _all_apart(met: DataFrame) -> DataFrame:
+    """All pairs that share a part but not a component."""
+    sizes = met.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("part").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+    apart = met.join(main, "part").filter("label <> main").select("part", F.col("a").alias("b"),
+                                                                  F.col("label").alias("label_b"))
+    return _ordered(met.join(apart, "part").filter("label <> label_b"), F.col("b"))
+
+
+def _ordered(rows: DataFrame, other) -> DataFrame:
+    return rows.select(F.least("a", other).alias("a"), F.greatest("a", other).alias("b")).distinct()
+
+
 def shingle_components(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """Near-duplicate components of documents: (doc_id, n_shingles, component_id), a row for each row.
 
@@ -192,24 +231,18 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, size: int = SHIN
     texts = texts.select("member", "text")
 
     meetings = materialize(spark, _uncrowded(_meetings(spark, sketches)), "sketch-meetings")
-    hubs = meetings.groupBy("part").agg(F.min("a").alias("hub"))
-    met = meetings.join(hubs, "part")
-    pairs = met.filter("a <> hub").select(F.col("hub").alias("a"), F.col("a").alias("b")).distinct()
-    links = _alike(spark, pairs, classes, texts, percent, size)
-    labels = component_labels(spark, links)
-
-    # What the first comparison left apart is compared within its parts, across components only.
-    def labelled(column: str, label: str) -> DataFrame:
-        return labels.select(F.col("node").alias(column), F.col("component").alias(label))
-
-    met = (met.join(labelled("a", "label"), "a", "left").join(labelled("hub", "hub_label"), "hub", "left")
-           .withColumns({"label": F.coalesce("label", "a"), "hub_label": F.coalesce("hub_label", "hub")}))
-    apart = met.filter("label <> hub_label").select("part", F.col("a").alias("b"), F.col("label").alias("label_b"))
-    rest = (met.filter("a <> hub").join(apart, "part").filter("label <> label_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _alike(spark, rest, classes, texts, percent, size)
-    if not more.isEmpty():
-        labels = component_labels(spark, links.union(more))
+    wanted = meetings.select(F.col("a").alias("set_hash")).distinct().join(classes, "set_hash")
+    held = materialize(spark, texts.join(wanted, "member").dropDuplicates(["set_hash"]), "sketch-texts")
+    links, labels = None, spark.createDataFrame([], "node bigint, component bigint")
+    for turn in range(HUB_TURNS + 1):
+        met = _with_labels(meetings, labels)
+        full = turn == HUB_TURNS or _pairs_apart(met) <= PAIRS_PER_ROW * meetings.count()
+        pairs = _all_apart(met) if full else _hub_pairs(met, turn)
+        found = _alike(spark, pairs, held, percent, size)
+        links = found if links is None else links.union(found)
+        labels = component_labels(spark, links)
+        if full:
+            break
 
     named = (rows.filter("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("least_id"))
              .join(labels.withColumnRenamed("node", "set_hash"), "set_hash", "left")
