@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tramline.graph.components import component_labels
 from tramline.graph.iterate import materialize
+from tramline.llm.per_text import map_texts
 from tramline.llm.text_arrays import SPACED_WORDS, blocks, mix, shingles, words_of
 from tramline.session import path_join
 
@@ -47,8 +48,8 @@ CROWDED = 64
 HUB_TURNS = 8
 PAIRS_PER_ROW = 2
 _SKETCH_BITS = 1024
-_SKETCH_SCHEMA = ("doc_id bigint, member bigint, main boolean, n_shingles bigint, set_hash bigint, "
-                  "bits array<bigint>, band int, spare int, parts array<bigint>")
+_SKETCH_COLUMNS = {"main": "boolean", "n_shingles": "bigint", "set_hash": "bigint", "bits": "array<bigint>",
+                   "band": "int", "spare": "int", "parts": "array<bigint>"}
 
 
 def size_bands(n: int, percent: int) -> Iterator[int]:
@@ -112,17 +113,9 @@ def _sketches(percent: int, size: int):
             keys = mix(parity ^ mix(names + np.uint64((band + 1) << 32)))
             yield k == 0, n, whole, bits if k == 0 else None, band, spare, keys.view(np.int64)
 
-    columns = [c.split()[0] for c in _SKETCH_SCHEMA.split(", ")]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for begin, raw in blocks(batch["text"].tolist()):
-                out = [(begin + i, *row) for i, found in enumerate(shingles(words_of(raw, SPACED_WORDS), size))
-                       for row in rows(found)]
-                out = pd.DataFrame(out, columns=["at", *columns[2:]])
-                out[["set_hash", "band", "spare"]] = out[["set_hash", "band", "spare"]].astype("Int64")
-                ids = batch[["doc_id", "member"]].iloc[out.pop("at")].reset_index(drop=True)
-                yield pd.concat([ids, out], axis=1)
+    def run(raw: list[bytes]) -> dict:
+        made = [(i, *row) for i, found in enumerate(shingles(words_of(raw, SPACED_WORDS), size)) for row in rows(found)]
+        return dict(zip(["at", *_SKETCH_COLUMNS], zip(*made)))
     return run
 
 
@@ -223,7 +216,7 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, size: int = SHIN
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("member"), "text")
-    sketches = materialize(spark, texts.mapInPandas(_sketches(percent, size), _SKETCH_SCHEMA), "parity-sketches")
+    sketches = materialize(spark, map_texts(texts, _sketches(percent, size), _SKETCH_COLUMNS), "parity-sketches")
     rows = sketches.filter("main").select("doc_id", "n_shingles", "set_hash")
     classes = (sketches.filter("main and n_shingles > 0").groupBy("set_hash")
                .agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"),
