@@ -37,7 +37,7 @@ def words(text: Column | str) -> Column:
     return F.split(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), rf"[^{_WORD}]+")
 
 
-def template(text_words: str) -> Column:
+def template(text_words: str | Column) -> Column:
     """Words with placeholders: A for capitalised words, 0 for those that begin with a digit, U for units."""
     def placed(word: Column) -> Column:
         first = F.left(word, F.lit(1))
@@ -46,11 +46,14 @@ def template(text_words: str) -> Column:
     return F.transform(text_words, placed)
 
 
-def windows(template_words: str) -> Column:
-    """(at, hash) of every window of template words."""
-    last = F.size(template_words) - WINDOW
-    return F.when(last >= 2, F.transform(F.sequence(F.lit(2), last), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice(template_words, i, F.lit(WINDOW))).alias("hash"))))
+def word_hashes(template_words: str) -> Column:
+    return F.transform(template_words, lambda w: F.xxhash64(w))
+
+
+def windows(hashes: str) -> Column:
+    """The hash of every window of template words, from their own hashes."""
+    last = F.size(hashes) - WINDOW
+    return F.when(last >= 2, F.transform(F.sequence(F.lit(2), last), lambda i: F.xxhash64(F.slice(hashes, i, F.lit(WINDOW)))))
 
 
 def _is_slot(word: Column) -> Column:
@@ -58,13 +61,13 @@ def _is_slot(word: Column) -> Column:
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """The telling windows of all items: item_id, item_at, hash, item_words, and n_windows of the item."""
+    """The telling windows of all items: item_id, hash, item_words, and n_windows of the item."""
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     items = items.withColumn("item_words", words("text")).withColumn("template", template("item_words"))
-    found = items.select("item_id", F.explode(windows("template")).alias("w"), "template", "item_words").select(
-        "item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"),
-        F.slice("template", F.col("w.at"), F.lit(WINDOW)).alias("template"),
-        F.slice("item_words", F.col("w.at"), F.lit(WINDOW)).alias("item_words"))
+    items = items.withColumn("hashes", word_hashes("template"))
+    found = items.select("item_id", F.posexplode(windows("hashes")).alias("at", "hash"), "template", "item_words").select(
+        "item_id", "hash", F.slice("template", F.col("at") + 2, F.lit(WINDOW)).alias("template"),
+        F.slice("item_words", F.col("at") + 2, F.lit(WINDOW)).alias("item_words"))
     found = found.filter(F.size(F.filter("template", lambda x: ~_is_slot(x))) >= PLAIN_WORDS)
     sizes = found.groupBy(F.col("item_id").alias("i")).agg(F.count_distinct("hash").alias("n_windows"))
     return found.join(sizes, F.col("item_id").eqNullSafe(F.col("i"))).drop("i")
@@ -86,9 +89,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if hashes.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("text is not null")
-    places = (docs.select("doc_id", words("text").alias("words")).withColumn("template", template("words"))
-              .select("doc_id", F.explode(windows("template")).alias("w")).select("doc_id", "w.at", "w.hash")
-              .join(hashes, "hash"))
+    places = (docs.select("doc_id", words("text").alias("words")).select("doc_id", word_hashes(template("words")).alias("hashes"))
+              .select("doc_id", F.posexplode(windows("hashes")).alias("at", "hash")).join(hashes, "hash"))
     places = materialize(spark, places.distinct(), "benchmark-places")
 
     # The words at those places, from the texts that have any.
@@ -98,9 +100,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("at", "hash")).alias("places"))
     held = (held.join(known, F.col("doc_id").eqNullSafe(F.col("id")))
             .select("doc_id", "template", "words", F.explode("places").alias("w"))
-            .select("doc_id", "w.hash", F.slice("template", F.col("w.at"), F.lit(WINDOW)).alias("template"),
-                    F.slice("words", F.col("w.at"), F.lit(WINDOW)).alias("words"))
-            .filter(F.xxhash64("template") == F.col("hash")).distinct())
+            .select("doc_id", "w.hash", F.slice("template", F.col("w.at") + 2, F.lit(WINDOW)).alias("template"),
+                    F.slice("words", F.col("w.at") + 2, F.lit(WINDOW)).alias("words"))
+            .filter(F.xxhash64(word_hashes("template")) == F.col("hash")).distinct())
     found = held.join(items.drop("template"), "hash")
     shares = found.groupBy("doc_id", "item_id", "n_windows").agg(F.count_distinct("hash").alias("n_found"))
     values = (found.select("doc_id", "item_id", F.explode(F.arrays_zip("template", "words", "item_words")).alias("v"))
