@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators import model as ml
 from tramline.plans import delays
+from tramline.session import new_output_dir
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,16 @@ def test_unseen_labels_and_missing_features_score(spark, folder):
     assert len(got) == 2 and all(r.prediction is not None for r in got)
 
 
+def test_saved_model_scores_alike(spark, folder):
+    model = delays.fitted_model(spark, folder)
+    path = new_output_dir(spark, "saved-model")
+    model.save(path)
+    loaded = ml.DelayModel.load(path)
+    assert (loaded.codes, loaded.stats, loaded.model_type) == (model.codes, model.stats, model.model_type)
+    rows = delays.training_set(spark, folder).limit(50).cache()
+    assert loaded.predict(rows).collect() == model.predict(rows).collect()
+
+
 def test_scoring_needs_a_model(spark):
     with pytest.raises(ValueError):
         ml.score_delays(None, spark.range(1))

@@ -33,3 +33,11 @@ def test_hourly_ridership_cleaning(spark):
     df = spark.createDataFrame(rows, "date date, hour int, stop_id string, route_id string, "
                                      "ridership bigint")
     assert [tuple(r) for r in dm.hourly_ridership(df).collect()] == [(d, 8, "A", 15)]
+
+
+def test_horizon_has_as_many_dates_as_asked_for(spark):
+    first = dt.date(2024, 1, 1)
+    rows = [(first + dt.timedelta(days=i), 8, "A", 10) for i in range(14)]
+    ridership = spark.createDataFrame(rows, "date date, hour int, stop_id string, ridership bigint")
+    for days in (0, 1, 7):
+        assert dm.demand_forecast(ridership, days).select("date").distinct().count() == days

@@ -91,10 +91,11 @@ def test_hourly_stream_matches_batch(spark):
     got = {(r.route_type, r.window_start.hour): (r.num_observations, r.mean_delay_minutes)
            for r in streams.hourly_delays(spark, f"{out}/table").collect()}
     assert got == {(3, 8): (2, 3.0), (None, 9): (1, 1.0)}
-    # A de-duplication horizon that covers every repeated delivery gives the same groups.
-    bounded = tempfile.mkdtemp()
-    streams.run_hourly_delays(spark, src, src, f"{bounded}/table", f"{bounded}/checkpoint",
-                              dedup_horizon="2 days")
-    again = {(r.route_type, r.window_start.hour): (r.num_observations, r.mean_delay_minutes)
-             for r in streams.hourly_delays(spark, f"{bounded}/table").collect()}
-    assert again == got
+    # An observation that arrives long after newer ones still counts in its hour.
+    later = dt.datetime(2026, 5, 2, 8, 0)
+    for row in [(6, "T2", 1, "S", day, t(9, 20), later, 3.0, 0, "V"), (7, "T1", 1, "S", day, t(8, 40), t(8, 41), 9.0, 0, "V")]:
+        _observations(spark, [row]).coalesce(1).write.mode("append").parquet(os.path.join(src, "delay_observations.parquet"))
+        streams.run_hourly_delays(spark, src, src, f"{out}/table", f"{out}/checkpoint")
+    got = {(r.route_type, r.window_start.hour): (r.num_observations, r.mean_delay_minutes)
+           for r in streams.hourly_delays(spark, f"{out}/table").collect()}
+    assert got == {(3, 8): (3, 5.0), (None, 9): (2, 2.0)}

@@ -36,6 +36,7 @@ def _save(spark: SparkSession, df: DataFrame, path: str, label: str,
         return None, spark.read.schema(df.schema).parquet(path)
     name = f"tramline_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.repartition(buckets, *bucket_by)  # one file for each bucket
     df.write.bucketBy(buckets, *bucket_by).option("path", path).saveAsTable(name)
     return name, spark.table(name)
 

@@ -165,7 +165,7 @@ def demand_forecast(ridership: DataFrame, days: int = 7) -> DataFrame:
     horizon = (ridership.agg(F.max("date").alias("last"))
                .where(F.col("last").isNotNull())
                .select(F.explode(F.sequence(F.lit(1), F.lit(days))).alias("d"), "last")
-               .where(F.col("d") >= 1)
+               .where(F.col("d").between(1, days))
                .select(F.date_add("last", F.col("d")).alias("date"))
                .withColumn("day_of_week", day_of_week()))
     avg, std = F.col("avg_ridership"), F.col("std_ridership")

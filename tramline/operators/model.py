@@ -14,6 +14,7 @@ move a row, unlike ``randomSplit``.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +28,7 @@ from tramline.functions.route_types import route_type_name
 from tramline.functions.times import rush_hour_flag, time_period
 from tramline.operators.common import top_k
 from tramline.operators.delays import FEATURES, LABEL, TEXT_FEATURES
+from tramline.session import path_join
 
 MODEL_TYPES = ("random_forest", "gradient_boosting")
 _BUCKETS = 10_000
@@ -144,7 +146,21 @@ class DelayModel:
         return list(zip(FEATURES, (float(v) for v in vec)))
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        """Write the model to a folder: the fitted pipeline, its codes and its scaling."""
+        spark = SparkSession.active()
+        self.pipeline.write().overwrite().save(path_join(path, "pipeline"))
+        settings = json.dumps({"codes": self.codes, "stats": self.stats, "model_type": self.model_type})
+        (spark.createDataFrame([(settings,)], "settings string").coalesce(1)
+         .write.mode("overwrite").parquet(path_join(path, "settings")))
+
+    @classmethod
+    def load(cls, path: str) -> DelayModel:
+        """Read a model that :meth:`save` wrote, also in another session."""
+        spark = SparkSession.active()
+        settings = json.loads(spark.read.parquet(path_join(path, "settings")).first()["settings"])
+        return cls(PipelineModel.load(path_join(path, "pipeline")),
+                   {k: [(label, code) for label, code in v] for k, v in settings["codes"].items()},
+                   {k: (mean, std) for k, (mean, std) in settings["stats"].items()}, settings["model_type"])
 
 
 def fit_delay_model(train_rows: DataFrame, model_type: str = "random_forest", seed: int = 42,

@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 from tramline.operators import delays as dl
 from tramline.operators import model as ml
 from tramline.session import new_output_dir
-from tramline.sources.feed import read_table
+from tramline.sources.feed import input_version, read_table
 
 _CACHE: dict[tuple, object] = {}
+INPUTS = ("stop_times", "trips", "routes", "stops", "delay_observations")
 
 
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (id(spark), *parts)
+def _key(spark: SparkSession, kind: str, data_dir: str, *parts) -> tuple:
+    return (kind, input_version(spark, data_dir, *INPUTS), *parts)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready rows, persisted once per session and directory."""
     key = _key(spark, "training", data_dir)
     if key not in _CACHE:
-        st, trips, routes, stops, obs = (read_table(spark, data_dir, t) for t in (
-            "stop_times", "trips", "routes", "stops", "delay_observations"))
+        st, trips, routes, stops, obs = (read_table(spark, data_dir, t) for t in INPUTS)
         path = new_output_dir(spark, "delay-training-set")
         dl.delay_training_set(st, trips, routes, stops, obs).write.parquet(path)
         _CACHE[key] = spark.read.parquet(path)

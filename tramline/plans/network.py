@@ -14,7 +14,7 @@ from tramline.graph import build, centrality, paths, ranking, stats
 from tramline.graph.build import Network
 from tramline.operators import timetable as tt
 from tramline.session import new_output_dir
-from tramline.sources.feed import read_table
+from tramline.sources.feed import input_version, read_table
 
 
 _NETWORKS: dict[tuple, Network] = {}
@@ -25,10 +25,10 @@ def load_network(spark: SparkSession, feed_dir: str,
     """Build and persist the routing graph of the feed in ``feed_dir``.
 
     The persisted graph is kept per session, input folder and weight type, so
-    the graph queries of one process build it once (inputs are taken to be
-    unchanged while a session runs).
+    the graph queries of one process build it once while the tables' files stay
+    as they are.
     """
-    key = (id(spark), feed_dir, weight_type)
+    key = (input_version(spark, feed_dir, "stop_times", "stops", "transfers"), weight_type)
     if key not in _NETWORKS:
         st = read_table(spark, feed_dir, "stop_times")
         stops = read_table(spark, feed_dir, "stops")
@@ -96,84 +96,84 @@ def alternative_paths(spark: SparkSession, feed_dir: str, weight_type: str = "tr
                                    _requests(spark, feed_dir), max_routes)
 
 
-def degree_centrality(spark: SparkSession, feed_dir: str) -> DataFrame:
+def degree_centrality(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
     """Raw degree of every stop."""
-    return centrality.degree_centrality(load_network(spark, feed_dir))
+    return centrality.degree_centrality(load_network(spark, feed_dir, weight_type))
 
 
 def betweenness_centrality(spark: SparkSession, feed_dir: str,
-                           batches: int | None = None) -> DataFrame:
+                           batches: int | None = None, weight_type: str = "travel_time") -> DataFrame:
     """Exact weighted betweenness of every stop."""
-    return centrality.betweenness_centrality(spark, load_network(spark, feed_dir), batches)
+    return centrality.betweenness_centrality(spark, load_network(spark, feed_dir, weight_type), batches)
 
 
 def sampled_betweenness(spark: SparkSession, feed_dir: str, fraction: float = 0.25,
-                        seed: int = 42) -> DataFrame:
+                        seed: int = 42, weight_type: str = "travel_time") -> DataFrame:
     """Betweenness estimated from a hash-chosen fraction of origins."""
-    return centrality.betweenness_centrality(spark, load_network(spark, feed_dir),
+    return centrality.betweenness_centrality(spark, load_network(spark, feed_dir, weight_type),
                                              sample_fraction=fraction, seed=seed)
 
 
 def closeness_centrality(spark: SparkSession, feed_dir: str,
-                         batches: int | None = None) -> DataFrame:
+                         batches: int | None = None, weight_type: str = "travel_time") -> DataFrame:
     """Weighted closeness of every stop."""
-    return centrality.closeness_centrality(spark, load_network(spark, feed_dir), batches)
+    return centrality.closeness_centrality(spark, load_network(spark, feed_dir, weight_type), batches)
 
 
-def eigenvector_centrality(spark: SparkSession, feed_dir: str) -> DataFrame:
+def eigenvector_centrality(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
     """Weighted eigenvector centrality of every stop."""
-    return centrality.eigenvector_centrality(spark, load_network(spark, feed_dir))
+    return centrality.eigenvector_centrality(spark, load_network(spark, feed_dir, weight_type))
 
 
-def pagerank(spark: SparkSession, feed_dir: str) -> DataFrame:
+def pagerank(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
     """Weighted PageRank of every stop."""
-    return centrality.pagerank(spark, load_network(spark, feed_dir))
+    return centrality.pagerank(spark, load_network(spark, feed_dir, weight_type))
 
 
-def connected_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+def connected_components(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
     """Component of every stop and the component count."""
-    return stats.connected_components(spark, load_network(spark, feed_dir))
+    return stats.connected_components(spark, load_network(spark, feed_dir, weight_type))
 
 
-def clustering_coefficient(spark: SparkSession, feed_dir: str) -> DataFrame:
+def clustering_coefficient(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
     """Average local clustering coefficient."""
-    return stats.clustering_coefficient(load_network(spark, feed_dir))
+    return stats.clustering_coefficient(load_network(spark, feed_dir, weight_type))
 
 
 def path_length_statistics(spark: SparkSession, feed_dir: str,
-                           largest_only: bool = False) -> DataFrame:
+                           largest_only: bool = False, weight_type: str = "travel_time") -> DataFrame:
     """Diameter and mean path length in edges (null unless connected)."""
-    return stats.path_length_statistics(spark, load_network(spark, feed_dir),
+    return stats.path_length_statistics(spark, load_network(spark, feed_dir, weight_type),
                                         largest_only=largest_only)
 
 
-def path_length_statistics_largest_component(spark: SparkSession, feed_dir: str) -> DataFrame:
+def path_length_statistics_largest_component(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
     """Diameter and mean path length of the largest component."""
-    return path_length_statistics(spark, feed_dir, largest_only=True)
+    return path_length_statistics(spark, feed_dir, True, weight_type)
 
 
-def network_statistics(spark: SparkSession, feed_dir: str) -> DataFrame:
+def network_statistics(spark: SparkSession, feed_dir: str, weight_type: str = "travel_time") -> DataFrame:
     """Size, density, connectivity, clustering and path-length statistics in one row."""
-    return stats.network_statistics(spark, load_network(spark, feed_dir))
+    return stats.network_statistics(spark, load_network(spark, feed_dir, weight_type))
 
 
 def top_central_stops(spark: SparkSession, feed_dir: str, k: int = 5,
-                      measures: tuple[str, ...] = centrality.DEFAULT_MEASURES) -> DataFrame:
+                      measures: tuple[str, ...] = centrality.DEFAULT_MEASURES, weight_type: str = "travel_time") -> DataFrame:
     """The k most central stops per measure."""
-    network = load_network(spark, feed_dir)
+    network = load_network(spark, feed_dir, weight_type)
     return ranking.top_central_stops(spark, network, read_table(spark, feed_dir, "stops"),
                                      k, measures)
 
 
 def network_analysis(spark: SparkSession, feed_dir: str, k: int = 5,
-                     output_dir: str | None = None) -> DataFrame:
+                     output_dir: str | None = None, weight_type: str = "travel_time") -> DataFrame:
     """Whole network job: graph, degree and betweenness leaders, statistics row.
 
     Writes the network statistics row and the ranking under ``output_dir``
     (a fresh folder in the work folder by default) and returns the ranking.
     """
     out = output_dir or new_output_dir(spark, "network-analysis")
-    network = load_network(spark, feed_dir)
+    network = load_network(spark, feed_dir, weight_type)
     stops = read_table(spark, feed_dir, "stops")
     stats.network_statistics(spark, network).write.mode("overwrite").parquet(
         f"{out}/network_statistics")

@@ -101,6 +101,22 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
     return path_join(root, table + _SUFFIX[fmt])
 
 
+def input_version(spark: SparkSession, root: str, *tables: str) -> tuple:
+    """Names the files of some tables as they are now, for results kept while a session runs.
+
+    It changes when a file is added, replaced or removed, and between
+    sessions. Works in any store that Spark reads.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for table in tables:
+        path = hadoop(table_path(root, table))
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = store.listStatus(path) if store.exists(path) else []
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files]
+    return (spark.sparkContext.applicationId, root, *sorted(found))
+
+
 def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
                required: bool = True) -> DataFrame | None:
     """Read one table of a feed directory, typed by name.

@@ -17,11 +17,8 @@ micro-batch ended.
   store, after exact de-duplication by ``obs_id`` (also state-store backed).
   No watermark drops late rows. Every micro-batch appends the groups it
   changed, tagged with the batch id; the result is the last version of each
-  group. The de-duplication state grows with the number of observations; a
-  long-running stream whose repeated deliveries arrive within a known time
-  can pass ``dedup_horizon`` to keep only that window of ids (a watermark on
-  ``received_at``); the aggregation state itself is bounded by route types
-  times hours.
+  group. The de-duplication state grows with the number of observations; the
+  aggregation state is bounded by route types times hours.
 
 For large state, configure the RocksDB state store provider on the session.
 """
@@ -101,22 +98,15 @@ def quarantined_delays(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.parquet(path_join(target_dir, "quarantine")).dropDuplicates(["obs_id"])
 
 
-def hourly_delay_stream(observations: DataFrame, trips: DataFrame, routes: DataFrame,
-                        dedup_horizon: str | None = None) -> DataFrame:
+def hourly_delay_stream(observations: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Streaming count and delay sum per route type and UTC hour window of recorded_at.
 
-    Repeated deliveries (same ``obs_id``) count once. By default every id seen
-    is remembered; with ``dedup_horizon`` (e.g. ``"2 days"``) ids are kept
-    only until the ``received_at`` watermark passes them by that much.
+    Repeated deliveries (same ``obs_id``) count once, and observations count
+    however late they arrive, so every id seen is remembered.
     """
     valid = observations.where(F.col("delay_minutes").isNotNull()
                                & F.col("recorded_at").isNotNull())
-    if dedup_horizon:
-        unique = (valid.withWatermark("received_at", dedup_horizon)
-                  .dropDuplicatesWithinWatermark(["obs_id"]))
-    else:
-        unique = valid.dropDuplicates(["obs_id"])
-    rows = (unique
+    rows = (valid.dropDuplicates(["obs_id"])
             .join(trips.select("trip_id", "route_id"), "trip_id")
             .join(routes.select("route_id", "route_type"), "route_id"))
     return (rows.groupBy("route_type", F.window("recorded_at", "1 hour").alias("w"))
@@ -127,13 +117,11 @@ def hourly_delay_stream(observations: DataFrame, trips: DataFrame, routes: DataF
 
 
 def run_hourly_delays(spark: SparkSession, source_dir: str, feed_dir: str, target_dir: str,
-                      checkpoint_dir: str, available_now: bool = True,
-                      dedup_horizon: str | None = None):
+                      checkpoint_dir: str, available_now: bool = True):
     """Start (or resume) the hourly stream, appending changed groups per batch."""
     trips = conform(spark.read.parquet(table_path(feed_dir, "trips")), "trips")
     routes = conform(spark.read.parquet(table_path(feed_dir, "routes")), "routes")
-    agg = hourly_delay_stream(observation_stream(spark, source_dir), trips, routes,
-                              dedup_horizon)
+    agg = hourly_delay_stream(observation_stream(spark, source_dir), trips, routes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
