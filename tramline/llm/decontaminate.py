@@ -93,12 +93,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .select("doc_id", F.posexplode(windows("hashes")).alias("at", "hash")).join(hashes, "hash"))
     places = materialize(spark, places.distinct(), "benchmark-places")
 
-    # The words at those places, from the texts that have any.
-    held = docs.join(places.select("doc_id").distinct().withColumnRenamed("doc_id", "id"),
-                     F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    held = held.withColumn("words", words("text")).withColumn("template", template("words"))
+    # The words at those places, from the texts that have any. The places grow with the corpus, so
+    # this join never broadcasts them.
     known = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("at", "hash")).alias("places"))
-    held = (held.join(known, F.col("doc_id").eqNullSafe(F.col("id")))
+    held = docs.join(known.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")))
+    held = (held.withColumn("words", words("text")).withColumn("template", template("words"))
             .select("doc_id", "template", "words", F.explode("places").alias("w"))
             .select("doc_id", "w.hash", F.slice("template", F.col("w.at") + 2, F.lit(WINDOW)).alias("template"),
                     F.slice("words", F.col("w.at") + 2, F.lit(WINDOW)).alias("words"))

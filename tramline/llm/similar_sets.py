@@ -46,7 +46,7 @@ CROWDED = 64
 #: Members of shared parts are compared with single members for so many turns at most, and with
 #: all that are still in other components once those are no more than so many per row.
 HUB_TURNS = 8
-PAIRS_PER_ROW = 2
+PAIRS_PER_ROW = 8
 _SKETCH_BITS = 1024
 _SKETCH_COLUMNS = {"main": "boolean", "n_shingles": "bigint", "set_hash": "bigint", "bits": "array<bigint>",
                    "band": "int", "spare": "int", "parts": "array<bigint>"}
