@@ -56,9 +56,10 @@ def corpus(seed):
     return [(3 * i + 1, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("seed,crowded", [(1, 64), (2, 4)])
-def test_components_equal_brute_force(spark, monkeypatch, seed, crowded):
-    monkeypatch.setattr(similar_sets, "CROWDED", crowded)
+@pytest.mark.parametrize("seed,turns", [(1, 0), (2, similar_sets.HUB_TURNS)])
+def test_components_equal_brute_force(spark, monkeypatch, seed, turns):
+    monkeypatch.setattr(similar_sets, "HUB_TURNS", turns)
+    monkeypatch.setattr(similar_sets, "PAIRS_PER_ROW", 0)
     rows = corpus(seed)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {tuple(r) for r in shingle_components(docs).collect()}

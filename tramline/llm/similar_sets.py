@@ -16,8 +16,8 @@ bound of d, then drops most false pairs before the texts are compared.
 * Equal sets count as one class, so copies are never paired with each other.
 * In a part that many classes share, members are compared with one of them,
   not with each other; only those that this leaves in another component are
-  compared with the rest. Parts that very many classes share (a passage found
-  all over the corpus) are left out for texts that must agree elsewhere too.
+  compared with the rest. Each text leaves out its most common parts (a passage
+  found all over the corpus), as many as linked texts must agree in beyond one.
 * Sets and classes are compared by 64-bit hashes.
 """
 
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.graph.components import component_labels
@@ -41,11 +41,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Size bands grow by this factor.
 BAND_GROWTH = 1.6
-#: A part that more classes share is skipped where other parts must agree too.
-CROWDED = 64
 #: Members of shared parts are compared with single members for so many turns at most, and with
 #: all that are still in other components once those are no more than so many per row.
-HUB_TURNS = 8
+HUB_TURNS = 3
 PAIRS_PER_ROW = 8
 _SKETCH_BITS = 1024
 _SKETCH_COLUMNS = {"main": "boolean", "n_shingles": "bigint", "set_hash": "bigint", "bits": "array<bigint>",
@@ -161,13 +159,19 @@ def _meetings(spark: SparkSession, sketches: DataFrame) -> DataFrame:
     return materialize(spark, parts.join(shared, "part").distinct(), "sketch-meetings")
 
 
-def _uncrowded(meetings: DataFrame) -> DataFrame:
-    """Leave out crowded parts for classes that must agree with any partner in another part."""
-    crowded = meetings.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWDED)
-    marked = meetings.join(crowded, "part", "left").withColumn("crowded", F.col("n").isNotNull())
-    skips = (marked.filter("crowded").groupBy("a", "band").agg(F.count(F.lit(1)).alias("held")))
-    return (marked.join(skips, ["a", "band"], "left")
-            .filter("not crowded or held > spare").select("part", "a"))
+def _telling(spark: SparkSession, meetings: DataFrame) -> DataFrame:
+    """Leave out the most common parts of each class, as many as it can spare, and parts that this leaves to one class.
+
+    Linked classes agree in more parts than either can spare. The rarest part that they agree in, by one order
+    for all, therefore stays for both.
+    """
+    sizes = meetings.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("a", "band").orderBy(F.desc("n"), "part")
+    kept = (meetings.join(sizes, "part").withColumn("rank", F.row_number().over(order))
+            .filter("rank > spare").select("part", "a"))
+    kept = materialize(spark, kept, "telling-parts")
+    shared = kept.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("part")
+    return materialize(spark, kept.join(shared, "part"), "telling-meetings")
 
 
 def _with_labels(meetings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -223,7 +227,7 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, size: int = SHIN
                     F.min("member").alias("member")))
     texts = texts.select("member", "text")
 
-    meetings = materialize(spark, _uncrowded(_meetings(spark, sketches)), "sketch-meetings")
+    meetings = _telling(spark, _meetings(spark, sketches))
     wanted = meetings.select(F.col("a").alias("set_hash")).distinct().join(classes, "set_hash")
     held = materialize(spark, texts.join(wanted, "member").dropDuplicates(["set_hash"]), "sketch-texts")
     links, labels = None, spark.createDataFrame([], "node bigint, component bigint")
