@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.graph.components import component_labels
@@ -171,13 +171,28 @@ def _telling(spark: SparkSession, meetings: DataFrame) -> DataFrame:
             .filter("rank > spare").select("part", "a"))
     kept = materialize(spark, kept, "telling-parts")
     shared = kept.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("part")
-    return materialize(spark, kept.join(shared, "part"), "telling-meetings")
+    return kept.join(shared, "part")
+
+
+def _marks(classes: DataFrame) -> DataFrame:
+    """What a join by parts compares of each class: its size and its bit sketch, folded to a quarter."""
+    folded = [F.col("bits")[i].bitwiseXOR(F.col("bits")[i + 4]).bitwiseXOR(F.col("bits")[i + 8])
+              .bitwiseXOR(F.col("bits")[i + 12]).alias(f"bits_{i}") for i in range(4)]
+    return classes.select(F.col("set_hash").alias("a"), F.struct("n_shingles", *folded).alias("mark"))
+
+
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether two marks leave it open that their classes are linked."""
+    m, n = a["n_shingles"], b["n_shingles"]
+    distance = sum(F.bit_count(a[f"bits_{i}"].bitwiseXOR(b[f"bits_{i}"])) for i in range(4))
+    return ((100 * F.least(m, n) >= percent * F.greatest(m, n))
+            & ((100 + percent) * distance <= (100 - percent) * (m + n)))
 
 
 def _with_labels(meetings: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each class's component, which is the class itself while nothing links it."""
     return (meetings.join(labels.withColumnRenamed("node", "a"), "a", "left")
-            .select("part", "a", F.coalesce("component", "a").alias("label")))
+            .select("part", "a", "mark", F.coalesce("component", "a").alias("label")))
 
 
 def _pairs_apart(met: DataFrame) -> int:
@@ -187,20 +202,24 @@ def _pairs_apart(met: DataFrame) -> int:
     return int((sizes.agg(F.sum("n")).first()[0] or 0) / 2)
 
 
-def _hub_pairs(met: DataFrame, turn: int) -> DataFrame:
+def _hub_pairs(met: DataFrame, turn: int, percent: int) -> DataFrame:
     """In each part, one member against all of other components; another member each turn."""
     order = F.xxhash64("a", F.lit(turn))
-    hubs = met.groupBy("part").agg(F.min_by(F.struct("a", "label"), order).alias("hub"))
-    return _ordered(met.join(hubs, "part").filter("label <> hub.label"), F.col("hub.a"))
+    hubs = met.groupBy("part").agg(F.min_by(F.struct("a", "label", "mark"), order).alias("hub"))
+    apart = (F.col("label") != F.col("hub.label")) & _may_link(F.col("mark"), F.col("hub.mark"), percent)
+    return _ordered(met.join(hubs, "part").filter(apart), F.col("hub.a"))
 
 
-def _all_apart(met: DataFrame) -> DataFrame:
-    """All pairs that share a part but not a component."""
+def _all_apart(met: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a part but not a component, and may be linked by their marks."""
     sizes = met.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("part").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
     apart = met.join(main, "part").filter("label <> main").select("part", F.col("a").alias("b"),
-                                                                  F.col("label").alias("label_b"))
-    return _ordered(met.join(apart, "part").filter("label <> label_b"), F.col("b"))
+                                                                  F.col("label").alias("label_b"),
+                                                                  F.col("mark").alias("mark_b"))
+    met = met.join(apart, "part").filter((F.col("label") != F.col("label_b"))
+                                         & _may_link(F.col("mark"), F.col("mark_b"), percent))
+    return _ordered(met, F.col("b"))
 
 
 def _ordered(rows: DataFrame, other) -> DataFrame:
@@ -227,14 +246,15 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, size: int = SHIN
                     F.min("member").alias("member")))
     texts = texts.select("member", "text")
 
-    meetings = _telling(spark, _meetings(spark, sketches))
+    meetings = _telling(spark, _meetings(spark, sketches)).join(_marks(classes), "a")
+    meetings = materialize(spark, meetings, "telling-meetings")
     wanted = meetings.select(F.col("a").alias("set_hash")).distinct().join(classes, "set_hash")
     held = materialize(spark, texts.join(wanted, "member").dropDuplicates(["set_hash"]), "sketch-texts")
     links, labels = None, spark.createDataFrame([], "node bigint, component bigint")
     for turn in range(HUB_TURNS + 1):
         met = _with_labels(meetings, labels)
         full = turn == HUB_TURNS or _pairs_apart(met) <= PAIRS_PER_ROW * meetings.count()
-        pairs = _all_apart(met) if full else _hub_pairs(met, turn)
+        pairs = _all_apart(met, percent) if full else _hub_pairs(met, turn, percent)
         found = _alike(spark, pairs, held, percent, size)
         links = found if links is None else links.union(found)
         labels = component_labels(spark, links)
