@@ -39,13 +39,22 @@ def test_exact_and_changed_questions(spark, monkeypatch):
                                    (None, filler(30), "x"), (53, "A B C D E F G H I J K L M", "x")],
                                   "item_id long, text string, doc_id string")
     got = {(r.doc_id, r.item_id): r for r in benchmark_hits(docs, items).collect()}
-    assert set(got) == {(1, 50), (2, 50), (8, 50), (None, 50)}
+    assert set(got) == {(1, 50), (2, 50), (8, 50), (9, 53), (None, 50)}
     assert got[1, 50].share == 1 and got[1, 50].n_changed == 0
     assert got[2, 50].share == 1 and got[2, 50].n_changed > 5
     kept = without_benchmark(docs, items)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, 7, 9, None}
+    assert {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, 7, None}
     assert benchmark_hits(docs.limit(0), items).count() == 0 == benchmark_hits(docs, items.limit(0)).count()
     monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
     again = benchmark_hits(docs.withColumn("x", F.lit(1)), items).collect()
     assert {(r.doc_id, r.item_id) for r in again} == set(got)
+
+
+def test_capitals_hide_nothing(spark):
+    street = " Peter lives in the Große Straße behind the old mill."
+    docs = spark.createDataFrame(enumerate([(QUESTION + street).upper(), (QUESTION + street).lower(), MIXED.upper()]),
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(50, QUESTION + street)], "item_id long, text string")
+    got = {r.doc_id: (r.share, r.n_changed) for r in benchmark_hits(docs, items).collect()}
+    assert got == {0: (1, 0), 1: (1, 0)}

@@ -2,7 +2,8 @@
 
 Texts are reduced to templates: capitalised words, numbers and units of
 measure become typed placeholders. Windows of template words are hashed and
-joined with those of the benchmark items. What stands in the placeholders is
+joined with those of the benchmark items. The same is done with all letters in
+one case, so that capitals or their lack hide nothing. What stands in the placeholders is
 then compared: a re-parameterised question puts one new value wherever the item
 has one old value, while a chance match of templates does not.
 """
@@ -60,24 +61,34 @@ def _is_slot(word: Column) -> Column:
     return word.isin("A", "0", "U")
 
 
+def readings(text: Column | str) -> Column:
+    """A text as it is, and with its letters in one case: capitals then hide no word and show no name."""
+    return F.array(text, F.replace(F.lower(text), F.lit("ß"), F.lit("ss")))
+
+
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """The telling windows of all items: item_id, hash, item_words, and n_windows of the item."""
+    """The telling windows of both readings of all items, with the number of windows of the reading.
+
+    Returns item (a key of its id and text), item_id, reading, hash, item_words and n_windows.
+    """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id",
+                         F.posexplode(readings("text")).alias("reading", "text"))
     items = items.withColumn("item_words", words("text")).withColumn("template", template("item_words"))
     items = items.withColumn("hashes", word_hashes("template"))
-    found = items.select("item_id", F.posexplode(windows("hashes")).alias("at", "hash"), "template", "item_words").select(
-        "item_id", "hash", F.slice("template", F.col("at") + 2, F.lit(WINDOW)).alias("template"),
-        F.slice("item_words", F.col("at") + 2, F.lit(WINDOW)).alias("item_words"))
-    found = found.filter(F.size(F.filter("template", lambda x: ~_is_slot(x))) >= PLAIN_WORDS)
-    sizes = found.groupBy(F.col("item_id").alias("i")).agg(F.count_distinct("hash").alias("n_windows"))
-    return found.join(sizes, F.col("item_id").eqNullSafe(F.col("i"))).drop("i")
+    found = items.select("item", "item_id", "reading", F.posexplode(windows("hashes")).alias("at", "hash"), "template", "item_words")
+    found = found.withColumns({"template": F.slice("template", F.col("at") + 2, F.lit(WINDOW)),
+                               "item_words": F.slice("item_words", F.col("at") + 2, F.lit(WINDOW))}).drop("at")
+    found = found.filter(F.size(F.filter("template", lambda x: ~_is_slot(x))) >= PLAIN_WORDS).drop("template")
+    return found.join(found.groupBy("item", "reading").agg(F.count_distinct("hash").alias("n_windows")), ["item", "reading"])
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in texts: a row for each document and item.
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text; other
-    columns are ignored. Returns doc_id, item_id, share (of the item's windows
+    columns are ignored. Texts are compared as they are and in one case, and
+    the better match counts. Returns doc_id, item_id, share (of the item's windows
     that stand in the text), n_slots and n_changed (placeholder values of the
     item, and how many of them differ in the text). Null and short texts, and
     items of fewer than eight words, have no windows and are never reported.
@@ -85,37 +96,41 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     items = materialize(spark, _item_windows(benchmark), "benchmark-windows")
-    hashes = items.select("hash").distinct()
+    hashes = items.select("reading", "hash").distinct()
     if hashes.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("text is not null")
-    places = (docs.select("doc_id", words("text").alias("words")).select("doc_id", word_hashes(template("words")).alias("hashes"))
-              .select("doc_id", F.posexplode(windows("hashes")).alias("at", "hash")).join(hashes, "hash"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    places = (docs.select("row", F.posexplode(readings("text")).alias("reading", "text"))
+              .select("row", "reading", word_hashes(template(words("text"))).alias("hashes"))
+              .select("row", "reading", F.posexplode(windows("hashes")).alias("at", "hash")).join(hashes, ["reading", "hash"]))
     places = materialize(spark, places.distinct(), "benchmark-places")
 
     # The words at those places, from the texts that have any. The places grow with the corpus, so
     # this join never broadcasts them.
-    known = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("at", "hash")).alias("places"))
-    held = docs.join(known.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")))
-    held = (held.withColumn("words", words("text")).withColumn("template", template("words"))
-            .select("doc_id", "template", "words", F.explode("places").alias("w"))
-            .select("doc_id", "w.hash", F.slice("template", F.col("w.at") + 2, F.lit(WINDOW)).alias("template"),
-                    F.slice("words", F.col("w.at") + 2, F.lit(WINDOW)).alias("words"))
-            .filter(F.xxhash64(word_hashes("template")) == F.col("hash")).distinct())
-    found = held.join(items.drop("template"), "hash")
-    shares = found.groupBy("doc_id", "item_id", "n_windows").agg(F.count_distinct("hash").alias("n_found"))
-    values = (found.select("doc_id", "item_id", F.explode(F.arrays_zip("template", "words", "item_words")).alias("v"))
+    known = places.groupBy("row").agg(F.collect_list(F.struct("reading", "at", "hash")).alias("places"))
+    held = (docs.join(known.hint("merge"), "row")
+            .select("row", "doc_id", "places", F.posexplode(readings("text")).alias("reading", "text"))
+            .select("row", "doc_id", "reading", F.filter("places", lambda p: p["reading"] == F.col("reading")).alias("places"),
+                    words("text").alias("words")))
+    held = held.select("row", "doc_id", "reading", F.explode(F.transform("places", lambda p: F.struct(
+        p["hash"].alias("hash"), F.slice("words", p["at"] + 2, F.lit(WINDOW)).alias("words")))).alias("w"))
+    held = held.select("row", "doc_id", "reading", "w.hash", "w.words").distinct()
+    found = held.join(items, ["reading", "hash"])
+    match = ["row", "item", "reading"]
+    shares = found.groupBy(*match, "doc_id", "item_id", "n_windows").agg(F.count_distinct("hash").alias("n_found"))
+    values = (found.select(*match, F.explode(F.arrays_zip(template("words").alias("template"), "words", "item_words")).alias("v"))
               .filter(_is_slot(F.col("v.template")))
-              .groupBy("doc_id", "item_id", "v.item_words").agg(F.count_distinct("v.words").alias("n"),
-                                                                F.min("v.words").alias("value"))
-              .groupBy(F.col("doc_id").alias("d"), F.col("item_id").alias("i"))
-              .agg(F.count(F.lit(1)).alias("n_slots"), F.count_if(F.col("n") == 1).alias("n_steady"),
-                   F.count_if(F.col("value") != F.col("item_words")).alias("n_changed")))
-    joined = shares.join(values, F.col("doc_id").eqNullSafe(F.col("d")) & F.col("item_id").eqNullSafe(F.col("i")), "left")
+              .groupBy(*match, "v.item_words").agg(F.min("v.words").alias("value"), F.max("v.words").alias("other"))
+              .groupBy(*match)
+              .agg(F.count(F.lit(1)).alias("n_slots"), F.count_if(F.col("value") == F.col("other")).alias("n_steady"),
+                   F.count_if((F.col("value") != F.col("item_words")) | (F.col("other") != F.col("item_words"))).alias("n_changed")))
+    joined = shares.join(values, match, "left").fillna(0, ["n_slots", "n_steady", "n_changed"])
+    best = F.max(F.struct("share", (-F.col("n_changed")).alias("kept"), "n_slots")).alias("best")
     return (joined.withColumn("share", F.col("n_found") / F.col("n_windows"))
-            .filter((F.col("share") >= SHARE) & (F.coalesce(F.col("n_steady") / F.col("n_slots"), F.lit(1.0)) >= CONSISTENT))
-            .select("doc_id", "item_id", "share", F.coalesce("n_slots", F.lit(0)).alias("n_slots"),
-                    F.coalesce("n_changed", F.lit(0)).alias("n_changed")))
+            .filter((F.col("share") >= SHARE) & (F.col("n_steady") >= CONSISTENT * F.col("n_slots")))
+            .groupBy("doc_id", "item_id").agg(best)
+            .select("doc_id", "item_id", "best.share", "best.n_slots", (-F.col("best.kept")).alias("n_changed")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
