@@ -58,3 +58,12 @@ def test_capitals_hide_nothing(spark):
     items = spark.createDataFrame([(50, QUESTION + street)], "item_id long, text string")
     got = {r.doc_id: (r.share, r.n_changed) for r in benchmark_hits(docs, items).collect()}
     assert got == {0: (1, 0), 1: (1, 0)}
+
+
+def test_each_occurrence_counts_by_itself(spark):
+    longer = OTHER.replace("who then", "who then, as always,")
+    docs = spark.createDataFrame(enumerate([QUESTION + " " + OTHER, OTHER + " " + longer, MIXED + " " + MIXED]),
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(50, QUESTION)], "item_id long, text string")
+    got = {r.doc_id: (r.share, r.n_changed > 0) for r in benchmark_hits(docs, items).collect()}
+    assert got == {0: (1, False), 1: (1, True)}

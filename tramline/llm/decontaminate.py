@@ -10,7 +10,7 @@ has one old value, while a chance match of templates does not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.graph.iterate import materialize
@@ -23,6 +23,8 @@ PLAIN_WORDS = 4
 SHARE = 0.4
 #: ... and this share of its placeholder values is always replaced by the same value.
 CONSISTENT = 0.8
+#: Windows belong to one occurrence of an item when at most so many words were put in or left out between them.
+SHIFT = 4
 #: Windows of all items are broadcast up to this number and shuffled beyond it.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -69,26 +71,43 @@ def readings(text: Column | str) -> Column:
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """The telling windows of both readings of all items, with the number of windows of the reading.
 
-    Returns item (a key of its id and text), item_id, reading, hash, item_words and n_windows.
+    Returns item (a key of its id and text), item_id, reading, item_at, hash, item_words and n_windows.
     """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id",
                          F.posexplode(readings("text")).alias("reading", "text"))
     items = items.withColumn("item_words", words("text")).withColumn("template", template("item_words"))
     items = items.withColumn("hashes", word_hashes("template"))
-    found = items.select("item", "item_id", "reading", F.posexplode(windows("hashes")).alias("at", "hash"), "template", "item_words")
-    found = found.withColumns({"template": F.slice("template", F.col("at") + 2, F.lit(WINDOW)),
-                               "item_words": F.slice("item_words", F.col("at") + 2, F.lit(WINDOW))}).drop("at")
+    found = items.select("item", "item_id", "reading", F.posexplode(windows("hashes")).alias("item_at", "hash"),
+                         "template", "item_words")
+    found = found.withColumns({"template": F.slice("template", F.col("item_at") + 2, F.lit(WINDOW)),
+                               "item_words": F.slice("item_words", F.col("item_at") + 2, F.lit(WINDOW))})
     found = found.filter(F.size(F.filter("template", lambda x: ~_is_slot(x))) >= PLAIN_WORDS).drop("template")
     return found.join(found.groupBy("item", "reading").agg(F.count_distinct("hash").alias("n_windows")), ["item", "reading"])
 
 
+def _by_occurrence(found: DataFrame) -> DataFrame:
+    """Matched windows with the ``occurrence`` they may belong to, three rows for each.
+
+    These are the windows without any shift against the item, those with no
+    shift or small ones, and all of the text, for an item in distant parts.
+    """
+    near = Window.partitionBy("row", "item", "reading").orderBy("shift")
+    found = found.withColumn("shift", F.col("at") - F.col("item_at"))
+    found = found.withColumn("breaks", (F.col("shift") - F.lag("shift").over(near) > SHIFT).cast("int"))
+    found = found.withColumn("part", F.coalesce(F.sum("breaks").over(near), F.lit(0)))
+    kinds = [("same", F.col("shift")), ("near", F.col("part")), ("text", F.lit(0))]
+    return found.withColumn("occurrence", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), value.cast("bigint").alias("value")) for kind, value in kinds]))).drop(
+        "shift", "breaks", "part", "at", "item_at")
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in texts: a row for each document and item.
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text; other
     columns are ignored. Texts are compared as they are and in one case, and
-    the better match counts. Returns doc_id, item_id, share (of the item's windows
+    the best match of any one occurrence counts. Returns doc_id, item_id, share (of the item's windows
     that stand in the text), n_slots and n_changed (placeholder values of the
     item, and how many of them differ in the text). Null and short texts, and
     items of fewer than eight words, have no windows and are never reported.
@@ -114,10 +133,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("row", "doc_id", "reading", F.filter("places", lambda p: p["reading"] == F.col("reading")).alias("places"),
                     words("text").alias("words")))
     held = held.select("row", "doc_id", "reading", F.explode(F.transform("places", lambda p: F.struct(
-        p["hash"].alias("hash"), F.slice("words", p["at"] + 2, F.lit(WINDOW)).alias("words")))).alias("w"))
-    held = held.select("row", "doc_id", "reading", "w.hash", "w.words").distinct()
-    found = held.join(items, ["reading", "hash"])
-    match = ["row", "item", "reading"]
+        p["hash"].alias("hash"), p["at"].alias("at"), F.slice("words", p["at"] + 2, F.lit(WINDOW)).alias("words")))).alias("w"))
+    held = held.select("row", "doc_id", "reading", "w.*")
+    found = _by_occurrence(held.join(items, ["reading", "hash"]))
+    match = ["row", "item", "reading", "occurrence"]
     shares = found.groupBy(*match, "doc_id", "item_id", "n_windows").agg(F.count_distinct("hash").alias("n_found"))
     values = (found.select(*match, F.explode(F.arrays_zip(template("words").alias("template"), "words", "item_words")).alias("v"))
               .filter(_is_slot(F.col("v.template")))
