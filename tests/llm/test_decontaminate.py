@@ -67,3 +67,13 @@ def test_each_occurrence_counts_by_itself(spark):
     items = spark.createDataFrame([(50, QUESTION)], "item_id long, text string")
     got = {r.doc_id: (r.share, r.n_changed > 0) for r in benchmark_hits(docs, items).collect()}
     assert got == {0: (1, False), 1: (1, True)}
+
+
+def test_items_without_a_template_are_found_whole(spark):
+    numbers = "Add 1 2 3 4 5 6 7 8 9 10 and 11"
+    docs = spark.createDataFrame(enumerate([
+        "So: who wrote FAUST? Nobody knows.", "Who wrote it, Faust?", f"Now {numbers}.", numbers.replace("9", "8"),
+        "Add 1 2 3 4 5 6 7 8 9 or 4 5 6 7 8 9 10 and 11"]), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, numbers), (3, "?"), (4, "knows")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.share, r.n_changed) for r in benchmark_hits(docs, items).collect()} == {
+        (0, 1, 1, 0), (0, 4, 1, 0), (2, 2, 1, 0)}

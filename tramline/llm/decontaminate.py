@@ -23,6 +23,8 @@ PLAIN_WORDS = 4
 SHARE = 0.4
 #: ... and this share of its placeholder values is always replaced by the same value.
 CONSISTENT = 0.8
+#: The readings of a text: as it is, in one case, and in one case without placeholders.
+TYPED, FOLDED, PLAIN = range(3)
 #: Windows belong to one occurrence of an item when at most so many words were put in or left out between them.
 SHIFT = 4
 #: Windows of all items are broadcast up to this number and shuffled beyond it.
@@ -53,10 +55,11 @@ def word_hashes(template_words: str) -> Column:
     return F.transform(template_words, lambda w: F.xxhash64(w))
 
 
-def windows(hashes: str) -> Column:
-    """The hash of every window of template words, from their own hashes."""
-    last = F.size(hashes) - WINDOW
-    return F.when(last >= 2, F.transform(F.sequence(F.lit(2), last), lambda i: F.xxhash64(F.slice(hashes, i, F.lit(WINDOW)))))
+def windows(hashes: str, size: Column | None = None) -> Column:
+    """The hash of every window of ``size`` (else WINDOW) template words, from their own hashes."""
+    size = F.lit(WINDOW) if size is None else size
+    last = F.size(hashes) - size
+    return F.when(last >= 2, F.transform(F.sequence(F.lit(2), last), lambda i: F.xxhash64(F.slice(hashes, i, size))))
 
 
 def _is_slot(word: Column) -> Column:
@@ -71,19 +74,44 @@ def readings(text: Column | str) -> Column:
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """The telling windows of both readings of all items, with the number of windows of the reading.
 
-    Returns item (a key of its id and text), item_id, reading, item_at, hash, item_words and n_windows.
+    An item without any, as it is short or full of numbers, has all windows of
+    its plain words instead; one of fewer than WINDOW words is one window.
+    Returns item (a key of its id and text), item_id, reading, size, item_at,
+    hash, item_words and n_windows.
     """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id",
                          F.posexplode(readings("text")).alias("reading", "text"))
-    items = items.withColumn("item_words", words("text")).withColumn("template", template("item_words"))
-    items = items.withColumn("hashes", word_hashes("template"))
-    found = items.select("item", "item_id", "reading", F.posexplode(windows("hashes")).alias("item_at", "hash"),
-                         "template", "item_words")
-    found = found.withColumns({"template": F.slice("template", F.col("item_at") + 2, F.lit(WINDOW)),
-                               "item_words": F.slice("item_words", F.col("item_at") + 2, F.lit(WINDOW))})
-    found = found.filter(F.size(F.filter("template", lambda x: ~_is_slot(x))) >= PLAIN_WORDS).drop("template")
-    return found.join(found.groupBy("item", "reading").agg(F.count_distinct("hash").alias("n_windows")), ["item", "reading"])
+    items = items.withColumn("item_words", words("text"))
+    items = items.withColumn("size", F.least(F.size("item_words") - 2, F.lit(WINDOW))).filter("size > 0")
+
+    def cut(rows: DataFrame, compared: str | Column) -> DataFrame:
+        rows = rows.withColumn("hashes", word_hashes(compared))
+        rows = rows.select("item", "item_id", "reading", "size", F.posexplode(windows("hashes", F.col("size"))).alias("item_at", "hash"),
+                           "item_words")
+        return rows.withColumn("item_words", F.slice("item_words", F.col("item_at") + 2, F.col("size")))
+
+    telling = cut(items.filter(F.col("size") == WINDOW), template("item_words")).filter(
+        F.size(F.filter(template("item_words"), lambda x: ~_is_slot(x))) >= PLAIN_WORDS)
+    others = items.filter(F.col("reading") == FOLDED).join(telling.select("item").distinct(), "item", "left_anti")
+    found = telling.unionByName(cut(others.withColumn("reading", F.lit(PLAIN)), "item_words"))
+    # All plain words must stand in their order, so their windows count by place.
+    window = F.when(F.col("reading") == PLAIN, F.col("item_at").cast("bigint")).otherwise(F.col("hash"))
+    found = found.withColumn("window", window)
+    return found.join(found.groupBy("item", "reading").agg(F.count_distinct("window").alias("n_windows")), ["item", "reading"])
+
+
+def _text_windows(docs: DataFrame, plain_sizes: list[int]) -> DataFrame:
+    """Windows of template words of all texts, and of plain words in the given sizes: row, reading, size, at and hash."""
+    texts = docs.select("row", F.posexplode(readings("text")).alias("reading", "text"))
+    found = (texts.select("row", "reading", word_hashes(template(words("text"))).alias("hashes"))
+             .select("row", "reading", F.lit(WINDOW).alias("size"), F.posexplode(windows("hashes")).alias("at", "hash")))
+    if not plain_sizes:
+        return found
+    plain = (docs.select("row", word_hashes(words(readings("text")[FOLDED])).alias("hashes"))
+             .select("row", "hashes", F.explode(F.array(*map(F.lit, plain_sizes))).alias("size"))
+             .select("row", F.lit(PLAIN).alias("reading"), "size", F.posexplode(windows("hashes", F.col("size"))).alias("at", "hash")))
+    return found.unionByName(plain)
 
 
 def _by_occurrence(found: DataFrame) -> DataFrame:
@@ -109,35 +137,33 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored. Texts are compared as they are and in one case, and
     the best match of any one occurrence counts. Returns doc_id, item_id, share (of the item's windows
     that stand in the text), n_slots and n_changed (placeholder values of the
-    item, and how many of them differ in the text). Null and short texts, and
-    items of fewer than eight words, have no windows and are never reported.
-    Repeated rows are reported once; a null id is kept as it is.
+    item, and how many of them differ in the text). Items that are too short or
+    too full of numbers for a template are found where all their words stand in
+    order. Null texts, and items without a word, are never reported. Repeated rows are reported once; a null id is kept as it is.
     """
     spark = docs.sparkSession
     items = materialize(spark, _item_windows(benchmark), "benchmark-windows")
-    hashes = items.select("reading", "hash").distinct()
+    plain_sizes = sorted(r["size"] for r in items.filter(F.col("reading") == PLAIN).select("size").distinct().collect())
+    hashes = items.select("reading", "size", "hash").distinct()
     if hashes.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("text is not null")
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    places = (docs.select("row", F.posexplode(readings("text")).alias("reading", "text"))
-              .select("row", "reading", word_hashes(template(words("text"))).alias("hashes"))
-              .select("row", "reading", F.posexplode(windows("hashes")).alias("at", "hash")).join(hashes, ["reading", "hash"]))
+    places = _text_windows(docs, plain_sizes).join(hashes, ["reading", "size", "hash"])
     places = materialize(spark, places.distinct(), "benchmark-places")
 
     # The words at those places, from the texts that have any. The places grow with the corpus, so
     # this join never broadcasts them.
-    known = places.groupBy("row").agg(F.collect_list(F.struct("reading", "at", "hash")).alias("places"))
+    known = places.groupBy("row").agg(F.collect_list(F.struct("reading", "size", "at", "hash")).alias("places"))
     held = (docs.join(known.hint("merge"), "row")
-            .select("row", "doc_id", "places", F.posexplode(readings("text")).alias("reading", "text"))
-            .select("row", "doc_id", "reading", F.filter("places", lambda p: p["reading"] == F.col("reading")).alias("places"),
-                    words("text").alias("words")))
-    held = held.select("row", "doc_id", "reading", F.explode(F.transform("places", lambda p: F.struct(
-        p["hash"].alias("hash"), p["at"].alias("at"), F.slice("words", p["at"] + 2, F.lit(WINDOW)).alias("words")))).alias("w"))
-    held = held.select("row", "doc_id", "reading", "w.*")
-    found = _by_occurrence(held.join(items, ["reading", "hash"]))
+            .select("row", "doc_id", "places", F.posexplode(readings("text")).alias("text_reading", "text"))
+            .select("row", "doc_id", words("text").alias("words"), F.filter("places", lambda p: F.least(
+                p["reading"], F.lit(FOLDED)) == F.col("text_reading")).alias("places")))
+    held = held.select("row", "doc_id", F.explode(F.transform("places", lambda p: F.struct(
+        *[p[x].alias(x) for x in ("reading", "size", "at", "hash")], F.slice("words", p["at"] + 2, p["size"]).alias("words")))).alias("w"))
+    found = _by_occurrence(held.select("row", "doc_id", "w.*").join(items, ["reading", "size", "hash"]))
     match = ["row", "item", "reading", "occurrence"]
-    shares = found.groupBy(*match, "doc_id", "item_id", "n_windows").agg(F.count_distinct("hash").alias("n_found"))
+    shares = found.groupBy(*match, "doc_id", "item_id", "n_windows").agg(F.count_distinct("window").alias("n_found"))
     values = (found.select(*match, F.explode(F.arrays_zip(template("words").alias("template"), "words", "item_words")).alias("v"))
               .filter(_is_slot(F.col("v.template")))
               .groupBy(*match, "v.item_words").agg(F.min("v.words").alias("value"), F.max("v.words").alias("other"))
@@ -146,8 +172,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    F.count_if((F.col("value") != F.col("item_words")) | (F.col("other") != F.col("item_words"))).alias("n_changed")))
     joined = shares.join(values, match, "left").fillna(0, ["n_slots", "n_steady", "n_changed"])
     best = F.max(F.struct("share", (-F.col("n_changed")).alias("kept"), "n_slots")).alias("best")
+    whole = (F.col("occurrence.kind") == "same") & (F.col("share") == 1)
     return (joined.withColumn("share", F.col("n_found") / F.col("n_windows"))
-            .filter((F.col("share") >= SHARE) & (F.col("n_steady") >= CONSISTENT * F.col("n_slots")))
+            .filter(F.when(F.col("reading") == PLAIN, whole).otherwise(F.col("share") >= SHARE) & (F.col("n_steady") >= CONSISTENT * F.col("n_slots")))
             .groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.share", "best.n_slots", (-F.col("best.kept")).alias("n_changed")))
 
