@@ -2,7 +2,7 @@
 
 Assignments, access keys and long hexadecimal runs are found by their form.
 Any other long run of letters, digits and ``+/_=-`` is tested for randomness
-in the alphabet that it seems to be written in: chi-squared for even use of the
+in the encoding that it seems to be written in: chi-squared for even use of the
 alphabet, the number of runs above and below its middle, and the correlation
 of neighbours. Strings that people write fail one of the tests. How small a
 chance counts as a failure is set over the whole corpus for each length class,
@@ -27,12 +27,17 @@ FORMS = {
 KINDS = [*FORMS, "random"]
 #: Assigned values are at least so long.
 VALUE_LENGTH = 6
-#: Long runs with a digit, the candidates for random strings.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{20,}"
-#: Alphabets from the narrowest; a string is tested in the first that has all its characters.
-ALPHABETS = ["0123456789", "0123456789abcdef", "0123456789ABCDEF", "0123456789abcdefghijklmnopqrstuvwxyz",
-             "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-             "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-"]
+#: Long runs with a digit or with letters of both cases, the candidates for random strings.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?:(?=[A-Za-z+/_=-]{0,200}[0-9])"
+             r"|(?=[a-z+/_=-]{0,200}[A-Z])(?=[A-Z+/_=-]{0,200}[a-z]))[A-Za-z0-9+/_=-]{20,}")
+_DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_BASE32 = [_UPPER + "234567", _DIGITS + _UPPER[:22], _DIGITS + "ABCDEFGHJKMNPQRSTVWXYZ"]
+#: Alphabets of encodings from the narrowest; a string is tested in the first that has all its characters. The last
+#: one is for strings in no known encoding.
+ALPHABETS = [_DIGITS, _DIGITS + "abcdef", _DIGITS + "ABCDEF", *_BASE32, *[a.lower() for a in _BASE32], _DIGITS + _LOWER,
+             _DIGITS + _UPPER, _UPPER + _LOWER, "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz",
+             _DIGITS + _UPPER + _LOWER, _DIGITS + _UPPER + _LOWER + "+/", _DIGITS + _UPPER + _LOWER + "-_",
+             _DIGITS + _UPPER + _LOWER + "+/_=-"]
 #: At most this share of the strings judged to be written by people may be random.
 FALSE_DISCOVERIES = 0.05
 _SPAN = "array<struct<start:int,rank:int,end:int,found:string>>"
@@ -67,12 +72,18 @@ def _upper_tail(z: Column) -> Column:
 def chances(strings: DataFrame) -> DataFrame:
     """How likely a random string looks as uneven as each distinct ``found``: (found, n, chance).
 
-    The chance is the least of the three tests' chances, times three.
+    The chance is the least of the three tests' chances, times three. Padding
+    at the end, and dashes between hexadecimal digits, are not tested; ``n`` is
+    the length without them.
     """
-    alphabet = F.coalesce(*[F.when(F.translate("found", a, "") == "", F.lit(a)) for a in ALPHABETS])
-    rows = (strings.select("found", F.length("found").alias("n"), alphabet.alias("alphabet"))
+    # Digits and dashes alone are dates and numbers, whose dashes stay.
+    dashed = F.col("found").rlike("^(?=.*[A-Fa-f])([0-9a-f-]+|[0-9A-F-]+)$")
+    tested = F.when(dashed, F.replace("found", F.lit("-"), F.lit(""))).otherwise(F.regexp_replace("found", "(?<!=)={1,6}$", ""))
+    alphabet = F.coalesce(*[F.when(F.translate("tested", a, "") == "", F.lit(a)) for a in ALPHABETS])
+    rows = (strings.select("found", tested.alias("tested")).filter("tested <> ''")
+            .select("found", "tested", F.length("tested").alias("n"), alphabet.alias("alphabet"))
             .select("found", "n", F.length("alphabet").alias("size"),
-                    F.expr("transform(split(found, ''), c -> locate(c, alphabet) - 1)").alias("codes")))
+                    F.expr("transform(split(tested, ''), c -> locate(c, alphabet) - 1)").alias("codes")))
     pairs = rows.select("found", "n", "size", F.explode(F.arrays_zip(
         F.col("codes").alias("code"), F.slice("codes", 2, F.col("n")).alias("after"))).alias("pair"))
     code, after, middle = F.col("pair.code"), F.col("pair.after"), (F.col("size") - 1) / 2
