@@ -144,12 +144,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = materialize(spark, _item_windows(benchmark), "benchmark-windows")
     plain_sizes = sorted(r["size"] for r in items.filter(F.col("reading") == PLAIN).select("size").distinct().collect())
-    hashes = items.select("reading", "size", "hash").distinct()
+    # By one number a broadcast join looks up much faster; the join with the items compares the rest.
+    hashes = items.select("hash").distinct()
     if hashes.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("text is not null")
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    places = _text_windows(docs, plain_sizes).join(hashes, ["reading", "size", "hash"])
+    places = _text_windows(docs, plain_sizes).join(hashes, "hash")
     places = materialize(spark, places.distinct(), "benchmark-places")
 
     # The words at those places, from the texts that have any. The places grow with the corpus, so
