@@ -30,8 +30,10 @@ from tramline.llm.per_text import map_texts
 from tramline.session import path_join
 
 #: A task forgets the pieces of text that it has aligned once there are so many, or so many bytes of them.
-KNOWN_PIECES = 1 << 18
+KNOWN_PIECES = 1 << 17
 KNOWN_BYTES = 1 << 24
+#: Texts whose links are judged at a time.
+_ROWS = 256
 _CUT = re.compile(r"(?<=\S)(?= )")
 _UNCUT = re.compile(r"\s ")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_overlaps", "n_shared")
@@ -220,7 +222,7 @@ def with_usual_links(aligned: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, n, best = table.value
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
             links = batch.column("links")
             at = np.searchsorted(link, links.flatten().to_numpy())
             bounds = np.append(0, np.cumsum(links.value_lengths().to_numpy()))
