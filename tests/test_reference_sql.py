@@ -8,8 +8,8 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tramline.operators import calendar_sql as cs, delays_sql as dq, demand_sql as ds
-from tramline.operators import timetable_sql as ts
-from tramline.plans import delays, demand, jobs, network, timetable
+from tramline.operators import timetable_sql as ts, validation_sql as vs
+from tramline.plans import delays, demand, jobs, network, timetable, validation
 
 CASES = {
     "normalize_times": (timetable.normalize_times, ts.NORMALIZE_TIMES),
@@ -57,6 +57,11 @@ CASES = {
     "forecast_totals": (demand.forecast_totals, ds.FORECAST_TOTALS_7_DAYS),
     "service_day_trips": (timetable.service_day_trips, cs.SERVICE_DAY_TRIPS),
     "stop_delay_hotspots": (delays.stop_delay_hotspots, dq.STOP_DELAY_HOTSPOTS_TOP20),
+    "route_headways": (timetable.route_headways, cs.ROUTE_HEADWAYS),
+    "route_performance": (lambda spark, folder: jobs.route_performance(spark, folder).drop("speed_kmh"),
+                          cs.ROUTE_PERFORMANCE_WITHOUT_SPEED),
+    "feed_validation": (validation.feed_validation, vs.FEED_VALIDATION),
+    "demand_forecast_backtest": (demand.demand_forecast_backtest, ds.DEMAND_FORECAST_BACKTEST),
     "route_delay_profile": (delays.route_delay_profile, dq.ROUTE_DELAY_PROFILE),
 }
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +31,21 @@ def is_weekend(date_col: str = "date"):
     return day_of_week(date_col).isin(5, 6)
 
 
+def kept_records(ridership: DataFrame) -> DataFrame:
+    """Counter records without exact copies and without those that lack a key or a count, or have an hour outside
+    0..23; partitioned by date, hour and stop."""
+    kept = ridership.where(
+        F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("stop_id").isNotNull()
+        & F.col("ridership").isNotNull() & F.col("hour").between(0, 23))
+    return kept.repartition("date", "hour", "stop_id").dropDuplicates()
+
+
 def hourly_ridership(ridership: DataFrame) -> DataFrame:
     """Total riders per (date, hour, stop_id) from cleaned counter records.
 
-    Exact duplicate records count once; records lacking a key or a count, or
-    with an hour outside 0..23, are dropped. A single shuffle on the output
-    key serves both the de-duplication and the sum.
+    A single shuffle on the output key serves both the de-duplication and the sum.
     """
-    kept = ridership.where(
-        F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("stop_id").isNotNull()
-        & F.col("ridership").isNotNull() & F.col("hour").between(0, 23))
-    return (kept.repartition("date", "hour", "stop_id").dropDuplicates()
-            .groupBy("date", "hour", "stop_id")
+    return (kept_records(ridership).groupBy("date", "hour", "stop_id")
             .agg(F.sum("ridership").cast("bigint").alias("ridership")))
 
 
@@ -151,8 +155,8 @@ def _floor_nonneg(x):
     return F.greatest(F.lit(0), F.floor(F.round(x, 6))).cast("bigint")
 
 
-def demand_forecast(ridership: DataFrame, days: int = 7) -> DataFrame:
-    """Seasonal-mean forecast for each day after the last date, hours 5..23.
+def demand_forecast(ridership: DataFrame, days: int = 7, after: dt.date | None = None) -> DataFrame:
+    """Seasonal-mean forecast for each day after the last date (or ``after``), hours 5..23.
 
     One row per (date, hour, stop) that has a profile for that hour and the
     date's weekday. The band is the mean plus or minus one deviation, not a
@@ -162,7 +166,8 @@ def demand_forecast(ridership: DataFrame, days: int = 7) -> DataFrame:
         raise ValueError("days must be non-negative")
     profile = demand_profile(ridership).where(
         F.col("hour").between(FORECAST_FIRST_HOUR, FORECAST_LAST_HOUR))
-    horizon = (ridership.agg(F.max("date").alias("last"))
+    last = F.max("date") if after is None else F.lit(after)
+    horizon = (ridership.agg(last.alias("last"))
                .where(F.col("last").isNotNull())
                .select(F.explode(F.sequence(F.lit(1), F.lit(days))).alias("d"), "last")
                .where(F.col("d").between(1, days))
@@ -190,3 +195,30 @@ def forecast_totals(daily: DataFrame) -> DataFrame:
     return daily.agg(F.sum("forecasted_ridership").cast("bigint").alias("total_forecast"),
                      F.avg("forecasted_ridership").alias("mean_daily_forecast"),
                      F.count(F.lit(1)).alias("num_days"))
+
+
+def forecast_backtest(ridership: DataFrame, cutoffs: list[dt.date], days: int = 7) -> DataFrame:
+    """Forecasts made from the counts up to each cutoff, with what was counted later.
+
+    ``ridership`` holds cleaned counts. Returns the columns of
+    :func:`demand_forecast`, cutoff_date and ridership (null where nothing was
+    counted).
+    """
+    runs = [demand_forecast(ridership.where(F.col("date") <= F.lit(day)), days, day).withColumn("cutoff_date", F.lit(day))
+            for day in cutoffs]
+    counted = ridership.select("date", "hour", "stop_id", "ridership")
+    return reduce(DataFrame.unionByName, runs).join(counted, ["date", "hour", "stop_id"], "left")
+
+
+def backtest_errors(backtest: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
+    """Per cutoff: forecasts, those with a count, and the errors of these (null if there are none)."""
+    count, error = F.col("ridership"), F.col("ridership") - F.col("forecasted_ridership")
+    inside = count.between(F.col("confidence_lower"), F.col("confidence_upper"))
+    squares = F.sum(error * error)
+    spread = F.var_pop("ridership") * F.count("ridership")
+    found = backtest.groupBy("cutoff_date").agg(
+        F.count(F.lit(1)).alias("num_forecasts"), F.count("ridership").alias("num_compared"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.when(spread > 0, 1 - squares / spread).alias("r2"),
+        F.percentile(F.abs(error), 0.5).alias("median_error"), F.avg(inside.cast("double")).alias("band_share"))
+    every = backtest.sparkSession.createDataFrame([(day,) for day in cutoffs], "cutoff_date date")
+    return every.join(found, "cutoff_date", "left").fillna(0, ["num_forecasts", "num_compared"])

@@ -117,3 +117,26 @@ DEMAND_FORECAST_RUN_7_DAYS = (
     "WITH cleaned AS (" + HOURLY_RIDERSHIP + ")\n"
     + DEMAND_FORECAST_7_DAYS.replace("FROM ridership", "FROM cleaned").replace(
         "WITH profile AS", ", profile AS", 1).replace("\n, profile AS", ",\nprofile AS", 1))
+
+DEMAND_FORECAST_BACKTEST = """
+WITH cleaned AS (""" + HOURLY_RIDERSHIP + """),
+cutoffs AS (
+  SELECT CAST(d - CAST(7 * i AS INTEGER) AS DATE) AS cutoff_date
+  FROM (SELECT max(date) AS d FROM cleaned), range(1, 5) AS r(i) WHERE d IS NOT NULL),
+profile AS (
+  SELECT cutoff_date, hour, isodow(date) AS weekday, stop_id, avg(ridership) AS mean,
+         CASE WHEN count(*) = 1 THEN 0.2 * avg(ridership) ELSE stddev_samp(ridership) END AS sd
+  FROM cleaned JOIN cutoffs ON date <= cutoff_date WHERE hour BETWEEN 5 AND 23 GROUP BY ALL),
+forecast AS (
+  SELECT cutoff_date, CAST(cutoff_date + CAST(i AS INTEGER) AS DATE) AS date, hour, stop_id,
+         greatest(0, floor(round(mean, 6))) AS f, greatest(0, floor(round(mean - sd, 6))) AS lower,
+         greatest(0, floor(round(mean + sd, 6))) AS upper
+  FROM profile JOIN range(1, 8) AS r(i) ON isodow(CAST(cutoff_date + CAST(i AS INTEGER) AS DATE)) = weekday),
+compared AS (
+  SELECT f.*, c.ridership AS y FROM forecast f LEFT JOIN cleaned c USING (date, hour, stop_id))
+SELECT cutoff_date, count(f) AS num_forecasts, count(y) AS num_compared, avg(abs(y - f)) AS mae,
+       sqrt(avg((y - f) ** 2)) AS rmse,
+       CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - f) ** 2) / var_pop(y) END AS r2,
+       median(abs(y - f)) AS median_error, avg(CASE WHEN y BETWEEN lower AND upper THEN 1.0 WHEN y IS NOT NULL THEN 0.0 END) AS band_share
+FROM cutoffs LEFT JOIN compared USING (cutoff_date) GROUP BY cutoff_date
+"""

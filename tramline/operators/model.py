@@ -15,12 +15,15 @@ move a row, unlike ``randomSplit``.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from tramline.operators.common import top_k
 from tramline.operators.delays import FEATURES, LABEL, TEXT_FEATURES
 from tramline.session import path_join
 
-MODEL_TYPES = ("random_forest", "gradient_boosting")
+MODEL_TYPES = ("random_forest", "gradient_boosting", "mean")
 _BUCKETS = 10_000
 
 
@@ -125,6 +128,9 @@ def regressor(model_type: str, seed: int = 42, num_trees: int = 100, max_depth:
         return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=max_iter,
                             maxDepth=max_depth or 6, stepSize=step_size, lossType="squared",
                             seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
+    if model_type == "mean":
+        # A tree without splits predicts the mean label of its training rows: the baseline of other models.
+        return DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=0)
     raise ValueError(f"unknown model_type {model_type!r}; use one of {MODEL_TYPES}")
 
 
@@ -155,9 +161,14 @@ class DelayModel:
 
     @classmethod
     def load(cls, path: str) -> DelayModel:
-        """Read a model that :meth:`save` wrote, also in another session."""
+        """Read a model that :meth:`save` wrote, also in another session; a missing one raises FileNotFoundError."""
         spark = SparkSession.active()
-        settings = json.loads(spark.read.parquet(path_join(path, "settings")).first()["settings"])
+        try:
+            settings = json.loads(spark.read.parquet(path_join(path, "settings")).first()["settings"])
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(f"no saved delay model at {path}") from exc
+            raise
         return cls(PipelineModel.load(path_join(path, "pipeline")),
                    {k: [(label, code) for label, code in v] for k, v in settings["codes"].items()},
                    {k: (mean, std) for k, (mean, std) in settings["stats"].items()}, settings["model_type"])
@@ -199,24 +210,43 @@ def regression_metrics(predictions: DataFrame, group: str = "split") -> DataFram
                     F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2")))
 
 
-def cross_validation(spark: SparkSession, training: DataFrame, model_type: str = "random_forest",
-                     folds: int = 5, seed: int = 42, **params) -> DataFrame:
+def fold_errors(spark: SparkSession, training: DataFrame, model_type: str, folds: int = 5, seed: int = 42,
+                **params) -> tuple[float | None, float | None]:
     """Mean and population deviation of the per-fold MAE; each fold's model, codes and
-    scaling are fitted on the other folds only."""
+    scaling are fitted on the other folds only. Folds run side by side."""
     rows = with_fold(training, folds, seed).cache()
-    maes = []
-    for k in range(folds):
+    rows.count()
+
+    def error(k: int) -> float | None:
         model = fit_delay_model(rows.where(F.col("fold") != k), model_type, seed, **params)
         held = model.predict(rows.where(F.col("fold") == k))
-        maes.append(held.agg(F.avg(F.abs(F.col(LABEL) - F.col("prediction")))).first()[0])
+        return held.agg(F.avg(F.abs(F.col(LABEL) - F.col("prediction")))).first()[0]
+
+    with ThreadPoolExecutor(folds) as pool:
+        maes = list(pool.map(inheritable_thread_target(spark)(error), range(folds)))
     rows.unpersist()
     vals = [m for m in maes if m is not None]
     mean = sum(vals) / len(vals) if vals else None
-    std = (sum((m - mean) ** 2 for m in vals) / len(vals)) ** 0.5 if vals else None
-    return spark.createDataFrame([(folds, mean, std)],
+    return mean, (sum((m - mean) ** 2 for m in vals) / len(vals)) ** 0.5 if vals else None
+
+
+def cross_validation(spark: SparkSession, training: DataFrame, model_type: str = "random_forest",
+                     folds: int = 5, seed: int = 42, **params) -> DataFrame:
+    """One row: the number of folds, and mean and deviation of their errors; see :func:`fold_errors`."""
+    return spark.createDataFrame([(folds, *fold_errors(spark, training, model_type, folds, seed, **params))],
                                  "num_folds int, cv_mae double, cv_mae_std double")
 
 
+def ranked_candidates(spark: SparkSession, train_rows: DataFrame, candidates: tuple[str, ...] = MODEL_TYPES,
+                      **settings: dict) -> list[tuple[str, float, float]]:
+    """Model types with mean and deviation of their cross-validated error on the same folds, best first.
+
+    ``settings`` may give parameters by model type.
+    """
+    found = [(name, *fold_errors(spark, train_rows, name, **settings.get(name, {}))) for name in candidates]
+    return sorted(found, key=lambda c: (c[1], c[0]))
+
+
 def feature_importance(spark: SparkSession, model: DelayModel) -> DataFrame:
     """Feature importances of the fitted ensemble, ranked (ties by name)."""
     df = spark.createDataFrame(model.feature_importance(), "feature string, importance double")
@@ -247,6 +277,19 @@ def score_delays(model: DelayModel | None, scenarios: DataFrame) -> DataFrame:
     return model.predict(scenario_features(scenarios)).select("scenario_id", "prediction")
 
 
+def timetable_delays(model: DelayModel, calls: DataFrame, weather_condition: int = 0) -> DataFrame:
+    """Predicted delay of every call of a timetable, whatever its features lack.
+
+    ``calls`` hold the features of
+    :func:`~tramline.operators.timetable.call_features`, one row per call.
+    """
+    rows = calls.select("trip_id", "stop_id", "route_id", F.col("hour").alias("_hour"), F.col("stop_sequence").alias("_sequence"),
+                        F.lit(weather_condition).alias("weather_condition"), *[f for f in FEATURES if f != "weather_condition"])
+    return model.predict(scenario_features(rows)).select(
+        "trip_id", F.col("_sequence").alias("stop_sequence"), "stop_id", "route_id", F.col("_hour").alias("hour"),
+        F.col("prediction").alias("predicted_delay"))
+
+
 def route_delay_ranking(model: DelayModel, routes: DataFrame, hour: int,
                         weather_condition: int = 0) -> DataFrame:
     """Every typed route scored as a mid-trip call (sequence 5) at ``hour``, worst first."""

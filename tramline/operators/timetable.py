@@ -82,25 +82,28 @@ def terminal_stop_flags(stop_times: DataFrame, first_stop: str = "one") -> DataF
         "trip_id", "stop_sequence", "stop_id", "is_first_stop", "is_last_stop")
 
 
+def call_features(stop_times: DataFrame, trips: DataFrame, routes: DataFrame, first_stop: str = "one") -> DataFrame:
+    """Every call with its times, labels, terminal flags, route and mode; unknown trips and routes leave nulls."""
+    # The flags window shuffles by trip first, so the time parsing runs after
+    # that shuffle, spread over its partitions rather than over the scan's.
+    calls = with_times(with_terminal_flags(stop_times, first_stop))
+    return (calls.join(trips.select("trip_id", "route_id"), "trip_id", "left")
+            .join(routes.select("route_id", "route_type"), "route_id", "left")
+            .withColumn("route_type_name", route_type_name("route_type")))
+
+
 def stop_event_features(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
                         stops: DataFrame, first_stop: str = "one") -> DataFrame:
     """Every call widened with trip, route and stop attributes and derived features.
 
     Left joins keep calls whose trip, route or stop is unknown, with nulls.
     """
-    # The flags window shuffles by trip first, so the time parsing runs after
-    # that shuffle, spread over its partitions rather than over the scan's.
-    calls = with_times(with_terminal_flags(stop_times, first_stop))
-    trip_dim = trips.select("trip_id", "route_id")
-    route_dim = routes.select("route_id", "route_type")
     stop_dim = stops.select("stop_id", "stop_name", "stop_lat", "stop_lon")
-    return (calls.join(trip_dim, "trip_id", "left")
-            .join(route_dim, "route_id", "left")
+    return (call_features(stop_times, trips, routes, first_stop)
             .join(stop_dim, "stop_id", "left")
             .select("trip_id", "stop_id", "stop_sequence", "route_id", "route_type",
                     "stop_name", "stop_lat", "stop_lon", "arrival_seconds",
-                    "departure_seconds", "hour", "is_rush_hour", "time_period",
-                    route_type_name("route_type").alias("route_type_name"),
+                    "departure_seconds", "hour", "is_rush_hour", "time_period", "route_type_name",
                     "is_first_stop", "is_last_stop"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators import delays as dl
 from tramline.operators import model as ml
+from tramline.operators.timetable import call_features, distinct_calls
 from tramline.session import new_output_dir
 from tramline.sources.feed import input_version, read_table
 
@@ -196,3 +197,45 @@ def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     st, trips, obs = (read_table(spark, data_dir, t)
                       for t in ("stop_times", "trips", "delay_observations"))
     return dl.route_delay_profile(st, trips, obs)
+
+
+def timetable_delay_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None, weather_condition: int = 0,
+                            output_dir: str | None = None) -> DataFrame:
+    """Publish a predicted delay for every call of the timetable, by a saved model.
+
+    With ``model_dir`` nothing is trained: the model saved there is loaded, and
+    a missing one raises. Without it, the model is trained and saved first, and
+    then read back like any other. Writes the table ``predictions``.
+    """
+    out = output_dir or new_output_dir(spark, "timetable-delays")
+    if model_dir is None:
+        model_dir = f"{out}/model"
+        fitted_model(spark, data_dir).save(model_dir)
+    model = ml.DelayModel.load(model_dir)
+    stop_times, trips, routes = (read_table(spark, data_dir, t) for t in ("stop_times", "trips", "routes"))
+    calls = call_features(distinct_calls(stop_times), trips, routes)
+    ml.timetable_delays(model, calls, weather_condition).write.mode("overwrite").parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def delay_model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: dict) -> DataFrame:
+    """Choose between both delay regressors and the mean by cross-validation, and save the best one.
+
+    All candidates share the folds, which lie in the training rows; the test
+    rows only measure them afterwards. Writes the selected model, with its
+    codes and scaling, to ``model`` and the report to ``candidates``.
+    ``settings`` may give parameters by model type.
+    """
+    out = output_dir or new_output_dir(spark, "delay-model-selection")
+    train, test = _train_rows(spark, data_dir), _test_rows(spark, data_dir)
+    report = []
+    for rank, (name, error, deviation) in enumerate(ml.ranked_candidates(spark, train, **settings), 1):
+        model = ml.fit_delay_model(train, name, **settings[name]) if name in settings else fitted_model(spark, data_dir, name)
+        if rank == 1:
+            model.save(f"{out}/model")
+        measured = ml.regression_metrics(model.predict(test)).first()
+        report.append((rank, name, error, deviation, *((measured.mae, measured.rmse, measured.r2) if measured else (None,) * 3), rank == 1))
+    # One row per candidate.
+    spark.createDataFrame(report, "rank int, model_type string, cv_mae double, cv_mae_std double, test_mae double, "
+                          "test_rmse double, test_r2 double, selected boolean").write.mode("overwrite").parquet(f"{out}/candidates")
+    return spark.read.parquet(f"{out}/candidates")

@@ -93,3 +93,21 @@ def daily_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFra
 def forecast_totals(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Total and mean daily forecast over the horizon."""
     return dm.forecast_totals(daily_forecast(spark, data_dir, days))
+
+
+def demand_forecast_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How well the forecast would have met the last four weeks, each seen from the day before it.
+
+    Every run uses only counts up to its cutoff. Writes the table ``forecasts``
+    (forecasts beside their counts) and returns one row of errors per cutoff;
+    none if there are no counts.
+    """
+    out = output_dir or new_output_dir(spark, "forecast-backtest")
+    dm.hourly_ridership(read_table(spark, data_dir, "ridership")).write.mode("overwrite").parquet(f"{out}/hourly_ridership")
+    counts = spark.read.parquet(f"{out}/hourly_ridership")
+    last = counts.agg({"date": "max"}).first()[0]
+    if last is None:
+        return dm.backtest_errors(dm.forecast_backtest(counts, [dt.date.min]), []).limit(0)
+    cutoffs = [last - dt.timedelta(weeks=weeks) for weeks in (4, 3, 2, 1)]
+    dm.forecast_backtest(counts, cutoffs).write.mode("overwrite").parquet(f"{out}/forecasts")
+    return dm.backtest_errors(spark.read.parquet(f"{out}/forecasts"), cutoffs)

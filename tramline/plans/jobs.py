@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tramline.graph import stats
 from tramline.operators import demand as dm, geo, routes as rt, timetable as tt
-from tramline.operators import model as ml
+from tramline.operators import model as ml, performance
+from tramline.operators.calendar import active_services
 from tramline.plans import delays as delay_plans
 from tramline.plans.network import load_network
 from tramline.session import new_output_dir, path_join
@@ -137,3 +138,13 @@ def delay_observations_hourly_stream(spark: SparkSession, data_dir: str,
     out = output_dir or new_output_dir(spark, "hourly-delays")
     streams.run_hourly_delays(spark, data_dir, data_dir, f"{out}/table", f"{out}/checkpoint")
     return streams.hourly_delays(spark, f"{out}/table")
+
+
+def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route by riders per trip run, with its delays and speed, to find underperforming ones."""
+    routes, trips, stop_times, stops, ridership, observations = (
+        read_table(spark, data_dir, t) for t in ("routes", "trips", "stop_times", "stops", "ridership", "delay_observations"))
+    calendars = (read_table(spark, data_dir, t, required=False) for t in ("calendar", "calendar_dates"))
+    return performance.route_performance(
+        routes, trips, active_services(*calendars), dm.kept_records(ridership), observations,
+        rt.route_speeds(tt.trip_segments(stop_times, stops), trips))

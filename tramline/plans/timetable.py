@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramline.operators import calendar as cal, geo, routes as rt, timetable as tt
+from tramline.operators import calendar as cal, geo, headways, routes as rt, timetable as tt
 from tramline.sources.feed import load_feed, read_table
 
 
@@ -156,3 +156,10 @@ def service_day_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
     calendar = read_table(spark, feed_dir, "calendar", required=False)
     calendar_dates = read_table(spark, feed_dir, "calendar_dates", required=False)
     return cal.service_day_trips(trips, calendar, calendar_dates)
+
+
+def route_headways(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Departures and the gaps between them, for each service date, route, direction and stop."""
+    st, trips = _tables(spark, feed_dir, "stop_times", "trips")
+    calendars = (read_table(spark, feed_dir, t, required=False) for t in ("calendar", "calendar_dates"))
+    return headways.route_headways(st, trips, cal.active_services(*calendars))
