@@ -179,10 +179,14 @@ def speed_kmh(distance_km: str = "distance_km", minutes: str = "travel_time_minu
     return F.when((km > 0) & (mins > 0), km / (mins / 60.0))
 
 
-def trip_segments(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """Timed stop-to-stop segments with travel time, distance and speed."""
+def trip_segments(stop_times: DataFrame, stops: DataFrame, distances: DataFrame | None = None) -> DataFrame:
+    """Timed stop-to-stop segments with travel time, distance and speed.
+
+    ``distances`` may hold the result of :func:`segment_distances`. Without it
+    the timetable is paired twice: for the segments and for their stop pairs.
+    """
     segs = timed_segments(stop_times)
-    dist = pair_distances(segs, stops)
+    dist = pair_distances(segs, stops) if distances is None else distances
     return (segs.join(dist, ["from_stop_id", "to_stop_id"], "left")
             .withColumn("speed_kmh", speed_kmh())
             .select("trip_id", "from_stop_id", "to_stop_id", "from_stop_sequence",
@@ -190,9 +194,9 @@ def trip_segments(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
                     "travel_time_minutes", "distance_km", "speed_kmh"))
 
 
-def segment_speeds(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+def segment_speeds(segments: DataFrame) -> DataFrame:
     """Speed of every timed segment."""
-    return trip_segments(stop_times, stops).select(
+    return segments.select(
         "trip_id", "from_stop_sequence", "to_stop_sequence", "distance_km",
         "travel_time_minutes", "speed_kmh")
 
@@ -213,7 +217,9 @@ def rush_hour_slowest_routes(stop_times: DataFrame, trips: DataFrame, k: int = 1
                            .where(F.col("route_id").isNotNull()), "trip_id")
                  .groupBy("route_id")
                  .agg(F.count(F.lit(1)).alias("num_segments"),
-                      F.avg("travel_time_minutes").alias("mean_travel_time_minutes")))
+                      # Whole seconds add up alike in any order, so equal means stay equal.
+                      (F.avg(F.col("arrival_seconds") - F.col("departure_seconds")) / 60.0)
+                      .alias("mean_travel_time_minutes")))
     return top_k(per_route, [F.desc("mean_travel_time_minutes"), F.asc("route_id")], k,
                  ["route_id", "num_segments", "mean_travel_time_minutes"])
 

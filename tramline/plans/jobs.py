@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.graph import stats
-from tramline.operators import demand as dm, geo, routes as rt, timetable as tt
+from tramline.operators import demand as dm, geo, routes as rt
 from tramline.operators import model as ml, performance
 from tramline.operators.calendar import active_services
-from tramline.plans import delays as delay_plans
+from tramline.plans import delays as delay_plans, timetable
 from tramline.plans.network import load_network
 from tramline.session import new_output_dir, path_join
 from tramline.sources.feed import FEED_TABLES, read_table
@@ -109,7 +109,7 @@ def dashboard_tables(spark: SparkSession, data_dir: str, hour: int = 14,
         datasets.append(("demand_by_hour", lambda: dm.demand_by_hour(t["ridership"])))
     if have("stop_times", "stops", "trips"):
         datasets.append(("route_speeds", lambda: rt.route_speeds(
-            tt.trip_segments(t["stop_times"], t["stops"]), t["trips"])))
+            timetable.trip_segments(spark, data_dir), t["trips"])))
     if have("ridership"):
         datasets.append(("daily_forecast", lambda: dm.daily_forecast(
             dm.demand_forecast(t["ridership"]))))
@@ -142,9 +142,9 @@ def delay_observations_hourly_stream(spark: SparkSession, data_dir: str,
 
 def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route by riders per trip run, with its delays and speed, to find underperforming ones."""
-    routes, trips, stop_times, stops, ridership, observations = (
-        read_table(spark, data_dir, t) for t in ("routes", "trips", "stop_times", "stops", "ridership", "delay_observations"))
+    routes, trips, ridership, observations = (
+        read_table(spark, data_dir, t) for t in ("routes", "trips", "ridership", "delay_observations"))
     calendars = (read_table(spark, data_dir, t, required=False) for t in ("calendar", "calendar_dates"))
     return performance.route_performance(
         routes, trips, active_services(*calendars), dm.kept_records(ridership), observations,
-        rt.route_speeds(tt.trip_segments(stop_times, stops), trips))
+        rt.route_speeds(timetable.trip_segments(spark, data_dir), trips))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tramline.graph import build, centrality, paths, ranking, stats
 from tramline.graph.build import Network
-from tramline.operators import timetable as tt
+from tramline.plans import timetable
 from tramline.session import new_output_dir
 from tramline.sources.feed import input_version, read_table
 
@@ -67,8 +67,7 @@ def network_edges(spark: SparkSession, feed_dir: str,
 
 def first_segment_edges(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Time and km of the first timed segment between each stop pair."""
-    st, stops = (read_table(spark, feed_dir, t) for t in ("stop_times", "stops"))
-    return build.first_segment_edges(tt.trip_segments(st, stops))
+    return build.first_segment_edges(timetable.trip_segments(spark, feed_dir))
 
 
 def _requests(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tramline.graph.iterate import materialize
 from tramline.operators import calendar as cal, geo, headways, routes as rt, timetable as tt
-from tramline.sources.feed import load_feed, read_table
+from tramline.sources.feed import input_version, load_feed, read_table
 
 
 def _tables(spark: SparkSession, feed_dir: str, *names: str) -> tuple[DataFrame, ...]:
@@ -46,10 +47,21 @@ def stop_event_features(spark: SparkSession, feed_dir: str) -> DataFrame:
     return tt.stop_event_features(st, trips, routes, stops)
 
 
+_DISTANCES: dict[tuple, DataFrame] = {}
+
+
+def stop_pair_distances(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Geodesic km of every distinct consecutive stop pair, written once per session while the tables stay as they are."""
+    key = input_version(spark, feed_dir, "stop_times", "stops")
+    if key not in _DISTANCES:
+        _DISTANCES[key] = materialize(spark, segment_distances(spark, feed_dir), "stop-pair-distances")
+    return _DISTANCES[key]
+
+
 def trip_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Timed stop-to-stop segments with minutes, km and km/h."""
     st, stops = _tables(spark, feed_dir, "stop_times", "stops")
-    return tt.trip_segments(st, stops)
+    return tt.trip_segments(st, stops, stop_pair_distances(spark, feed_dir))
 
 
 def segment_distances(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -60,8 +72,7 @@ def segment_distances(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def segment_speeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Speed of every timed segment."""
-    st, stops = _tables(spark, feed_dir, "stop_times", "stops")
-    return tt.segment_speeds(st, stops)
+    return tt.segment_speeds(trip_segments(spark, feed_dir))
 
 
 def travel_time_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -128,14 +139,14 @@ def route_geometries(spark: SparkSession, feed_dir: str,
 
 def route_length_histogram(spark: SparkSession, feed_dir: str, bins: int = 20) -> DataFrame:
     """Route lengths in equal-width bins."""
-    st, stops, trips = _tables(spark, feed_dir, "stop_times", "stops", "trips")
-    return rt.route_length_histogram(tt.trip_segments(st, stops), trips, bins)
+    (trips,) = _tables(spark, feed_dir, "trips")
+    return rt.route_length_histogram(trip_segments(spark, feed_dir), trips, bins)
 
 
 def route_speeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Commercial speed of each route."""
-    st, stops, trips = _tables(spark, feed_dir, "stop_times", "stops", "trips")
-    return rt.route_speeds(tt.trip_segments(st, stops), trips)
+    (trips,) = _tables(spark, feed_dir, "trips")
+    return rt.route_speeds(trip_segments(spark, feed_dir), trips)
 
 
 def top_routes_by_trips(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
