@@ -27,7 +27,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +45,8 @@ BAND_GROWTH = 1.6
 #: all that are still in other components once those are no more than so many per row.
 HUB_TURNS = 3
 PAIRS_PER_ROW = 8
+#: Pairs of texts that a task compares at a time.
+_COMPARED = 128
 _SKETCH_BITS = 1024
 _SKETCH_COLUMNS = {"main": "boolean", "n_shingles": "bigint", "set_hash": "bigint", "bits": "array<bigint>",
                    "band": "int", "spare": "int", "parts": "array<bigint>"}
@@ -119,17 +121,18 @@ def _sketches(percent: int, size: int):
 
 def _compare(percent: int, size: int):
     """Keep the pairs whose shingle sets are alike enough."""
-    def sets(texts: pd.Series) -> Iterator[np.ndarray]:
-        for _, raw in blocks(texts.tolist()):
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+        for _, raw in blocks(texts.to_pylist()):
             yield from shingles(words_of(raw, SPACED_WORDS), size)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch holds two whole texts in each row, so only a few of them become Python strings at a time.
+        for batch in (whole.slice(i, _COMPARED) for whole in batches for i in range(0, whole.num_rows, _COMPARED)):
             keep = []
-            for a, b in zip(sets(batch["text_a"]), sets(batch["text_b"])):
+            for a, b in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -147,7 +150,7 @@ def _alike(spark: SparkSession, pairs: DataFrame, held: DataFrame, percent: int,
                        <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))))
             .select("a", "b"))
     both = near.join(side("a", "text"), "a").join(side("b", "text"), "b")
-    return materialize(spark, both.mapInPandas(_compare(percent, size), "a bigint, b bigint"), "set-links")
+    return materialize(spark, both.mapInArrow(_compare(percent, size), "a bigint, b bigint"), "set-links")
 
 
 def _meetings(spark: SparkSession, sketches: DataFrame) -> DataFrame:
