@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -168,7 +169,7 @@ class Aligner:
         cuts = np.append(0, np.cumsum(count))[bounds].tolist()
         places, bounds = at.tolist(), bounds.tolist()
         made["groups"] = [";".join([self.groups[i] for i in places[x:y]]) if ok else "" for x, y, ok in zip(bounds, bounds[1:], good)]
-        made["links"] = [links[x:y] if ok else links[:0] for x, y, ok in zip(cuts, cuts[1:], good)]
+        made["links"] = [zlib.compress(links[x:y] if ok else b"", 1) for x, y, ok in zip(cuts, cuts[1:], good)]
         return made
 
 
@@ -197,7 +198,12 @@ def aligned_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
         return held[0](raw)
 
     return map_texts(docs.select("doc_id", "text"), align, {
-        **dict.fromkeys(_COUNTS, "bigint"), "groups": "string", "links": "array<bigint>"})
+        **dict.fromkeys(_COUNTS, "bigint"), "groups": "string", "links": "binary"})
+
+
+def links_of(packed: list[bytes]) -> list[np.ndarray]:
+    """Unpack the links of some texts: A's id times 2^32 plus B's id, for each link in order."""
+    return [np.frombuffer(zlib.decompress(x), dtype=np.int64) for x in packed]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -205,9 +211,20 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     The shorter token of a link is the end of the longer one, so there are at
     most as many pairs as the two vocabularies have bytes, however large the
-    corpus is.
+    corpus is. Each task counts its own pairs first.
     """
-    return aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
+            found, more = np.unique(np.concatenate(links_of(batch.column(0).to_pylist())), return_counts=True)
+            both = np.union1d(known, found)
+            total = np.zeros(len(both), dtype=np.int64)
+            total[np.searchsorted(both, known)] += n
+            total[np.searchsorted(both, found)] += more
+            known, n = both, total
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(n)], names=["link", "n"])
+
+    return aligned.select("links").mapInArrow(count, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def with_usual_links(aligned: DataFrame) -> DataFrame:
@@ -223,9 +240,9 @@ def with_usual_links(aligned: DataFrame) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, n, best = table.value
         for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
-            links = batch.column("links")
-            at = np.searchsorted(link, links.flatten().to_numpy())
-            bounds = np.append(0, np.cumsum(links.value_lengths().to_numpy()))
+            links = links_of(batch.column("links").to_pylist())
+            at = np.searchsorted(link, np.concatenate(links))
+            bounds = np.append(0, np.cumsum([len(x) for x in links]))
             made = [np.diff(bounds), *(np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[bounds]) for x in (best, n))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *(pa.array(x, pa.int64()) for x in made)],
                                              names=[*others, "n_links", "n_best", "count_sum"])
