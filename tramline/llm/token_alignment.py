@@ -31,7 +31,7 @@ from tramline.llm.per_text import map_texts
 from tramline.session import path_join
 
 #: A task forgets the pieces of text that it has aligned once there are so many, or so many bytes of them.
-KNOWN_PIECES = 1 << 17
+KNOWN_PIECES = 1 << 19
 KNOWN_BYTES = 1 << 24
 #: Texts whose links are judged at a time.
 _ROWS = 256
