@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ def summed_over_tasks(rows: DataFrame, size: int,
                       count: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> np.ndarray:
     """The sum of the ``size`` doubles that ``count`` makes of each task's rows.
 
-    The arrays are added in two steps of slices, so neither a task nor the
-    driver holds more than a few arrays however many tasks there are.
+    The arrays are added in two steps of slices, the first one spread by the
+    number of the task, so neither a task nor the driver holds more than a few
+    arrays however many tasks there are.
     """
     padded = -(-size // _SLICES) * _SLICES
 
@@ -38,7 +40,7 @@ def summed_over_tasks(rows: DataFrame, size: int,
         values[:size] = count(batches)
         if values.any():
             parts = [part.tobytes() for part in np.split(values, _SLICES)]
-            salt = int(abs(values[:4096].sum())) % _GROUPS
+            salt = TaskContext.get().partitionId() % _GROUPS
             yield pd.DataFrame({"slice": range(_SLICES), "salt": salt, "data": parts})
 
     sums = rows.mapInPandas(sliced, _SCHEMA)

@@ -161,14 +161,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     whose crc32(doc_id) modulo 5 is not 0, taken by ascending hash of their
     id; the others are held out. Returns doc_id, held_out, score (the chance
     of label 1) and predicted, which is 1 from a score of 0.3. Null texts count
-    as empty, null labels are ignored, a null id counts as held out, and
+    as empty, null labels are ignored, the lowest of several labels counts, a null id counts as held out, and
     without labels every score is 0.5.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     vectors = word_vectors(docs)
     known = labels.select("doc_id", F.col("quality").cast("double").alias("quality")).filter(
         F.col("quality").isNotNull() & _learned_from())
-    known = F.broadcast(bounded_sample(known, most).dropDuplicates(["doc_id"]))
+    known = F.broadcast(bounded_sample(known.groupBy("doc_id").agg(F.min("quality").alias("quality")), most))
     columns = {f"x{k}": "double" for k in range(FEATURES)}
     rows = map_texts(docs.join(known, "doc_id").select("doc_id", "quality", "text"),
                      lambda raw: dict(zip(columns, pooled(raw, vectors).T)), columns).toPandas()
@@ -190,6 +190,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the rows whose text is not judged to be of low quality; all columns stay."""
+    """Keep the rows whose text is not judged to be of low quality; all columns stay.
+
+    Rows that share an id go together when one of them is rejected. Rows with
+    a null id can't be told apart and stay.
+    """
     rejected = score_quality(docs, labels).filter("predicted = 0").select(F.col("doc_id").alias("__gone")).distinct()
     return docs.join(rejected, F.col("doc_id") == F.col("__gone"), "left_anti")
