@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tramline.llm import decontaminate
-from tramline.llm.decontaminate import benchmark_hits, template, without_benchmark, words
+from tramline.llm.decontaminate import benchmark_hits, template, untestable_items, without_benchmark, words
 
 QUESTION = ("Anna buys 12 apples at the market and gives 5 kg of them to Peter, who then sells every apple for "
             "3 dollars while Anna waits near the old bridge with 12 friends. How much does Peter earn?")
@@ -15,6 +15,8 @@ OTHER = ("Maria buys 40 apples at the market and gives 9 pounds of them to Lukas
          "7 euros while Maria waits near the old bridge with 40 friends. How much does Lukas earn?")
 MIXED = ("Maria buys 40 apples at the market and gives 9 pounds of them to Lukas, who then sells every apple for "
          "7 euros while Petra waits near the old bridge with 31 friends. How much does Jan earn?")
+#: A question without spaces is one long word.
+UNSPACED = "谁在一八零八年写下了关于一位学者和魔鬼打赌的著名诗剧"
 
 
 def test_templates_keep_words_in_place(spark):
@@ -73,7 +75,9 @@ def test_items_without_a_template_are_found_whole(spark):
     numbers = "Add 1 2 3 4 5 6 7 8 9 10 and 11"
     docs = spark.createDataFrame(enumerate([
         "So: who wrote FAUST? Nobody knows.", "Who wrote it, Faust?", f"Now {numbers}.", numbers.replace("9", "8"),
-        "Add 1 2 3 4 5 6 7 8 9 or 4 5 6 7 8 9 10 and 11"]), "doc_id long, text string")
-    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, numbers), (3, "?"), (4, "knows")], "item_id long, text string")
+        "Add 1 2 3 4 5 6 7 8 9 or 4 5 6 7 8 9 10 and 11", "问：" + UNSPACED + "。"]), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, numbers), (3, "?"), (4, "knows"), (5, None), (6, "Nobody knows."),
+                                   (7, UNSPACED)], "item_id long, text string")
+    assert {r.item_id for r in untestable_items(items).collect()} == {3, 4, 5, 6}
     assert {(r.doc_id, r.item_id, r.share, r.n_changed) for r in benchmark_hits(docs, items).collect()} == {
-        (0, 1, 1, 0), (0, 4, 1, 0), (2, 2, 1, 0)}
+        (0, 1, 1, 0), (2, 2, 1, 0), (5, 7, 1, 0)}

@@ -27,6 +27,10 @@ CONSISTENT = 0.8
 TYPED, FOLDED, PLAIN = range(3)
 #: Windows belong to one occurrence of an item when at most so many words were put in or left out between them.
 SHIFT = 4
+#: Items of fewer words are ordinary language ("Yes", "Who knows?"), unless they have so many letters and digits:
+#: a question in a script without spaces is one word.
+LEAST_WORDS = 3
+LEAST_LETTERS = 20
 #: Windows of all items are broadcast up to this number and shuffled beyond it.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -71,6 +75,16 @@ def readings(text: Column | str) -> Column:
     return F.array(text, F.replace(F.lower(text), F.lit("ß"), F.lit("ss")))
 
 
+def _is_telling(text: Column | str) -> Column:
+    found = F.filter(words(text), lambda w: w != "")
+    return (F.size(found) >= LEAST_WORDS) | (F.length(F.array_join(found, "")) >= LEAST_LETTERS)
+
+
+def untestable_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of ``benchmark`` that are too short to be searched for; null and empty texts are among them."""
+    return benchmark.filter(~_is_telling("text"))
+
+
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """The telling windows of both readings of all items, with the number of windows of the reading.
 
@@ -79,7 +93,7 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     Returns item (a key of its id and text), item_id, reading, size, item_at,
     hash, item_words and n_windows.
     """
-    items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    items = benchmark.filter(_is_telling("text")).select("item_id", "text").distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id",
                          F.posexplode(readings("text")).alias("reading", "text"))
     items = items.withColumn("item_words", words("text"))
@@ -139,7 +153,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that stand in the text), n_slots and n_changed (placeholder values of the
     item, and how many of them differ in the text). Items that are too short or
     too full of numbers for a template are found where all their words stand in
-    order. Null texts, and items without a word, are never reported. Repeated rows are reported once; a null id is kept as it is.
+    order; those of :func:`untestable_items` are not searched for. Null texts are
+    never reported. Repeated rows are reported once; a null id is kept as it is.
     """
     spark = docs.sparkSession
     items = materialize(spark, _item_windows(benchmark), "benchmark-windows")
@@ -186,6 +201,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the rows whose text holds no benchmark item; all columns stay."""
+    """Keep the rows whose text holds no benchmark item; all columns stay.
+
+    Rows that share an id go together when one of them holds an item. Rows
+    with a null id can't be told apart and stay.
+    """
     found = benchmark_hits(docs, benchmark).select(F.col("doc_id").alias("__gone")).distinct()
     return docs.join(found, F.col("doc_id") == F.col("__gone"), "left_anti")
