@@ -33,23 +33,16 @@ SPACED_WORDS = byte_table([0x20, *range(0x09, 0x0E)])
 PLAIN_WORDS = byte_table([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest block seen."""
+def _powers(base: np.ndarray, size: int) -> np.ndarray:
+    steps = np.repeat(base, size)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def reach(self, size: int) -> None:
-        if len(self.up) < size:
-            size = max(size, BLOCK_BYTES + 4096)
-            steps = np.full(size, _BASE)
-            steps[0] = 1
-            self.up = np.cumprod(steps, dtype=np.uint64)
-            steps[1:] = _INVERSE
-            self.down = np.cumprod(steps, dtype=np.uint64)
-
-
-_POWERS = _Powers()
+#: Powers of the hash base and of its inverse for one stretch, which holds a block and the spaces between
+#: its texts; those beyond it are made of two factors.
+_STRETCH = BLOCK_BYTES + (1 << 16)
+_UP, _DOWN = (_powers(np.array([base]), _STRETCH + 1) for base in (_BASE, _INVERSE))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,14 +52,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for each run ``values[start:end]``, equal for equal runs wherever they stand."""
-    _POWERS.reach(len(values) + 1)
+def _sums(values: np.ndarray) -> np.ndarray:
+    """The sum of values times powers before each place of a stretch, and at its end."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _POWERS.up[:len(values)],
-              out=sums[1:], dtype=np.uint64)
-    runs = (sums[ends] - sums[starts]) * _POWERS.down[starts]
-    return mix(runs + (ends - starts).astype(np.uint64))
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _UP[:len(values)], out=sums[1:], dtype=np.uint64)
+    return sums
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run ``values[start:end]``, equal for equal runs wherever they stand.
+
+    Values are added up a stretch at a time, so a long text needs memory for
+    its runs, not for a sum and a power at each of its places.
+    """
+    if len(values) < _STRETCH:
+        sums = _sums(values)
+        return mix((sums[ends] - sums[starts]) * _DOWN[starts] + (ends - starts).astype(np.uint64))
+    stretches = len(values) // _STRETCH + 1
+    far_up, far_down = (_powers(near[_STRETCH:_STRETCH + 1], stretches) for near in (_UP, _DOWN))
+    runs, total = np.zeros(len(starts), dtype=np.uint64), np.zeros(1, dtype=np.uint64)
+    for k in range(stretches):
+        sums = _sums(values[k * _STRETCH:(k + 1) * _STRETCH]) * far_up[k] + total
+        here = np.flatnonzero(ends // _STRETCH == k)
+        runs[here] += sums[ends[here] - k * _STRETCH]
+        here = np.flatnonzero(starts // _STRETCH == k)
+        runs[here] -= sums[starts[here] - k * _STRETCH]
+        total = sums[-1:]
+    runs *= _DOWN[starts % _STRETCH]
+    runs *= far_down[starts // _STRETCH]
+    runs += (ends - starts).astype(np.uint64)
+    return mix(runs)
 
 
 @dataclass
@@ -129,10 +144,9 @@ def shingles(words: Words, size: int) -> Iterator[np.ndarray]:
     """
     first = words.first
     count = np.diff(first)
-    _POWERS.reach(size)
     rolling = np.zeros(max(0, len(words.hashes) - size + 1), dtype=np.uint64)
     for j in range(size):
-        rolling += words.hashes[j:j + len(rolling)] * _POWERS.up[j + 1]
+        rolling += words.hashes[j:j + len(rolling)] * _UP[j + 1]
     rolling = mix(rolling)
     short = range_hashes(words.hashes, first[:-1], first[1:])
     for i, n in enumerate(count):
