@@ -53,6 +53,17 @@ def test_shortest_paths(spark, network, requests):
     assert len(rows) == 6
 
 
+def test_distance_of_a_path_is_the_sum_of_its_edges(spark, small_feed, requests):
+    f = small_feed
+    by_distance = build.build_network(spark, f.stop_times, f.stops, f.transfers, "distance")
+    weights = {frozenset((r.src, r.dst)): r.weight for r in by_distance.edges.collect()}
+    rows = [r for r in paths.shortest_paths(spark, by_distance, requests).collect() if r.status == "ok"]
+    assert {r.request_id for r in rows} == {1, 2, 4}
+    for r in rows:
+        total = sum(weights[frozenset(step)] for step in zip(r.path, r.path[1:]))
+        assert r.cost == pytest.approx(total, abs=1e-8)
+
+
 def test_fewest_hops(spark, network, requests):
     rows = {r.request_id: r for r in paths.fewest_hop_paths(spark, network, requests).collect()}
     assert rows[1].path == ["A", "C"] and rows[1].cost == 1.0

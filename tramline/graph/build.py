@@ -3,7 +3,7 @@
 The network is undirected. Every edge is stored once with ``src <= dst``
 (text order); a self-loop has ``src == dst``. Besides the user-facing
 ``weight`` (minutes, km or 1.0), each edge carries an integer ``cost`` in the
-weight type's exact unit (seconds, millimetres or hops) so that path costs
+weight type's own unit (seconds, micrometres or hops) so that path costs
 add and compare exactly in the graph algorithms.
 
 Sizes: edges are bounded by the number of distinct consecutive stop pairs and
@@ -24,8 +24,9 @@ from tramline.session import new_output_dir
 
 WEIGHT_TYPES = ("travel_time", "distance", "uniform")
 
-#: Integer cost units per unit of weight: seconds per minute, millimetres per km, hops.
-COST_SCALE = {"travel_time": 60, "distance": 1_000_000, "uniform": 1}
+#: Integer cost units per unit of weight: seconds per minute, micrometres per km, hops.
+#: Sums of distances from one stop to all others fit a long up to nine billion km.
+COST_SCALE = {"travel_time": 60, "distance": 1_000_000_000, "uniform": 1}
 
 #: Weight of a ride whose times do not parse (minutes), of an unlocated
 #: distance (km) and of a transfer without a minimum time (seconds).
@@ -45,7 +46,7 @@ def _undirected(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _cost_of(weight_type: str):
-    """Integer cost from the double weight: exact for seconds, rounded to mm for km."""
+    """Integer cost from the double weight: exact for seconds, rounded to micrometres for km."""
     return F.round(F.col("weight") * COST_SCALE[weight_type]).cast("bigint")
 
 
