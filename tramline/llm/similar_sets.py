@@ -192,8 +192,31 @@ def _may_link(a: Column, b: Column, percent: int) -> Column:
             & ((100 + percent) * distance <= (100 - percent) * (m + n)))
 
 
+def _joined_labels(spark: SparkSession, labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Carry new links over to the (node, component) labels, by two steps to the smallest label beside each.
+
+    Equal labels always mean linked classes, and a class that many are linked with passes one label to all of
+    them. Longer chains may keep several labels, which only leaves more pairs to compare.
+    """
+    new = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(labels, "node", "left_anti")
+    labels = labels.union(new.select("node", F.col("node").alias("component")))
+
+    def label(end: str) -> DataFrame:
+        return labels.select(F.col("node").alias(end), F.col("component").alias(f"label_{end}"))
+
+    ends = links.join(label("a"), "a").join(label("b"), "b").filter("label_a <> label_b")
+    pairs = F.array(F.struct(F.col("label_a").alias("component"), F.col("label_b").alias("beside")),
+                    F.struct(F.col("label_b").alias("component"), F.col("label_a").alias("beside")))
+    beside = materialize(spark, ends.select(F.inline(pairs)).distinct(), "labels-beside")
+    once = beside.groupBy(F.col("component").alias("beside")).agg(F.min("beside").alias("least"))
+    once = once.select("beside", F.least("beside", "least").alias("least"))
+    twice = beside.join(once, "beside").groupBy("component").agg(F.min("least").alias("least"))
+    return materialize(spark, labels.join(twice, "component", "left").select(
+        "node", F.coalesce("least", "component").alias("component")), "set-labels")
+
+
 def _with_labels(meetings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each class's component, which is the class itself while nothing links it."""
+    """Add each class's label, which is the class itself while nothing links it."""
     return (meetings.join(labels.withColumnRenamed("node", "a"), "a", "left")
             .select("part", "a", "mark", F.coalesce("component", "a").alias("label")))
 
@@ -260,9 +283,10 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, size: int = SHIN
         pairs = _all_apart(met, percent) if full else _hub_pairs(met, turn, percent)
         found = _alike(spark, pairs, held, percent, size)
         links = found if links is None else links.union(found)
-        labels = component_labels(spark, links)
         if full:
             break
+        labels = _joined_labels(spark, labels, found)
+    labels = component_labels(spark, links)
 
     named = (rows.filter("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("least_id"))
              .join(labels.withColumnRenamed("node", "set_hash"), "set_hash", "left")
