@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tramline.llm.fingerprints import ANCHORS, edited_fingerprints, with_anchors
+from tramline.llm.fingerprints import edited_fingerprints, with_anchors, with_likeness
 
 
 def test_edited_texts_and_likeness(spark):
@@ -44,7 +44,7 @@ def test_runs_with_their_smallest_word_at_an_end(spark):
     got = with_anchors(spark.createDataFrame([(text,)], "text string"), "text", "a").first()["a"]
     places = {i for i in range(len(words) - 2) if min(hashes[i:i + 3]) in (hashes[i], hashes[i + 2])}
     assert {x & 0xFFFFFFFF for x in got} == places
-    assert got == sorted(got) and len(got) <= ANCHORS
+    assert got == sorted(got) and len(got) == len(places)
 
 
 def test_null_and_repeated_ids(spark):
@@ -53,3 +53,16 @@ def test_null_and_repeated_ids(spark):
     assert got == {(i, len(t), hashlib.sha256(e.encode()).hexdigest())
                    for i, t, e in [(None, "n", "n"), (4, "a", "a"), (4, "b", "b"), (9, "cd", "cn")]}
     assert edited_fingerprints(docs.limit(0)).count() == 0
+
+
+def test_every_run_of_a_long_text_counts(spark):
+    words = [f"w{i}" for i in range(3000)]
+    hashes = [r[0] for r in spark.createDataFrame([(i, w) for i, w in enumerate(words)], "i int, w string")
+              .orderBy("i").select(F.xxhash64("w")).collect()]
+    kept = {i for i in range(2998) if min(hashes[i:i + 3]) in (hashes[i], hashes[i + 2])}
+    texts = spark.createDataFrame([(" ".join(words), " ".join(words[:1500]), " ".join(words[1500:]))], "a string, b string, c string")
+    for name in "abc":
+        texts = with_anchors(texts, name, f"{name}_runs")
+    got = with_likeness(with_likeness(texts, "a_runs", "b_runs", "ab"), "b_runs", "c_runs", "bc").first()
+    assert {x & 0xFFFFFFFF for x in got.a_runs} == kept
+    assert got.ab == len([i for i in kept if i < 1498]) / len(kept) and got.bc == 0

@@ -2,9 +2,10 @@
 
 A run of three words is kept when its smallest word, by hash, stands at one of
 its ends. That depends on the run alone, so texts that share a passage keep the
-same runs in it, whatever stands around them. The fingerprint holds the runs
-with the smallest hashes, each with its place in the text. Two fingerprints are
-alike by the share of common runs that stand in the same order in both.
+same runs in it, whatever stands around them. The fingerprint holds all these runs,
+each with its first place in the text, so it grows with the text and a passage
+counts wherever it stands. Two fingerprints are alike by the share of common
+runs that stand in the same order in both.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import Window
 
 from tramline.session import path_join
 
-#: So many runs make up a fingerprint.
-ANCHORS = 64
 _PLACE = (1 << 32) - 1
+_SECOND = 1 << 31
 
 
 def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
@@ -39,8 +39,8 @@ def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
     kept = F.sort_array(F.array_compact(F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), run)))
     rows = rows.withColumn(anchors, F.when(F.get(words, F.lit(0)) == "", F.array().cast("array<bigint>"))
                            .when(F.size(hashes) < 3, whole).otherwise(kept)).drop(words, hashes)
-    new = F.filter(anchors, lambda x, i: (i == 0) | (F.shiftright(x, 32) != F.shiftright(F.get(F.col(anchors), i - 1), 32)))
-    return rows.withColumn(anchors, F.slice(new, 1, ANCHORS))
+    return rows.withColumn(anchors, F.filter(anchors, lambda x, i: (i == 0) | (
+        F.shiftright(x, 32) != F.shiftright(F.get(F.col(anchors), i - 1), 32))))
 
 
 def as_text(anchors: str) -> Column:
@@ -51,21 +51,20 @@ def as_text(anchors: str) -> Column:
 
 def with_likeness(rows: DataFrame, a: str, b: str, name: str) -> DataFrame:
     """Add how alike two fingerprints are, from 0 to 1; two empty ones are alike."""
-    def hashes(anchors: str) -> Column:
-        return F.transform(anchors, lambda x: F.shiftright(x, 32))
-
-    def places(anchors: str) -> Column:
-        return F.transform(anchors, lambda x: x.bitwiseAND(F.lit(_PLACE)))
-
-    least, map_a, map_b, met = (f"__{name}_{x}" for x in ("least", "a", "b", "met"))
-    rows = rows.withColumn(least, F.slice(F.sort_array(F.array_union(hashes(a), hashes(b))), 1, ANCHORS))
-    rows = rows.withColumns({map_a: F.map_from_arrays(hashes(a), places(a)), map_b: F.map_from_arrays(hashes(b), places(b))})
-    common = F.filter(least, lambda h: F.map_contains_key(map_a, h) & F.map_contains_key(map_b, h))
-    rows = rows.withColumn(met, F.sort_array(F.transform(common, lambda h: F.struct(
-        F.element_at(map_a, h).alias("a"), F.element_at(map_b, h).alias("b")))))
-    in_order = F.size(F.filter(met, lambda x, i: (i == 0) | (x["b"] > F.get(F.col(met), i - 1)["b"])))
-    value = F.when(F.size(least) == 0, F.lit(1.0)).otherwise(in_order / F.size(least))
-    return rows.withColumn(name, value).drop(least, map_a, map_b, met)
+    both, met = f"__{name}_both", f"__{name}_met"
+    # Sorted together, a run of ``a`` stands right before the same run of ``b``, whose places are marked by a higher bit.
+    rows = rows.withColumn(both, F.sort_array(F.concat(a, F.transform(b, lambda x: x.bitwiseOR(F.lit(_SECOND))))))
+
+    def pair(x: Column, i: Column) -> Column:
+        after = F.get(F.col(both), i + 1)
+        return F.when(F.shiftright(x, 32) == F.shiftright(after, 32),
+                      F.shiftleft(x.bitwiseAND(F.lit(_PLACE)), 32).bitwiseOR(after.bitwiseAND(F.lit(_SECOND - 1))))
+
+    rows = rows.withColumn(met, F.sort_array(F.array_compact(F.transform(both, pair))))
+    in_order = F.size(F.filter(met, lambda x, i: (i == 0) | (
+        x.bitwiseAND(F.lit(_PLACE)) > F.get(F.col(met), i - 1).bitwiseAND(F.lit(_PLACE)))))
+    value = F.when(F.size(both) == 0, F.lit(1.0)).otherwise(in_order / (F.size(both) - F.size(met)))
+    return rows.withColumn(name, value).drop(both, met)
 
 
 def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
