@@ -54,7 +54,7 @@ def brute_force(rows):
             if run in seen:
                 gone.setdefault(doc_id, set()).update(range(i, end))
             seen.add(run)
-    result = {}
+    result = {doc_id: (text, 0) for doc_id, text in rows}
     for doc_id, text in rows:
         if doc_id in gone:
             parts = sentences(text)
@@ -89,14 +89,16 @@ def test_null_and_repeated_ids(spark):
     text = "One two three four five six seven. Eight nine ten eleven twelve thirteen."
     docs = spark.createDataFrame([(None, text), (4, "Before it. " + text), (4, "Before it. " + text)], "doc_id long, text string")
     got = remove_repeated_passages(docs).collect()
-    assert [(r.doc_id, r.text, r.removed) for r in got] == [(4, "Before it. ", [text])]
+    assert sorted(((r.doc_id, r.text, r.removed) for r in got), key=lambda r: r[0] or 0) == [
+        (None, text, []), (4, "Before it. ", [text])]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
 def test_a_short_last_sentence_goes_too(spark):
     text = " ".join(f"w{i}" for i in range(20)) + ". Three more words. And these four too."
     docs = spark.createDataFrame([(1, text + " One end."), (2, text + " Another end.")], "doc_id long, text string")
-    assert [(r.doc_id, r.text) for r in remove_repeated_passages(docs).collect()] == [(2, "Another end.")]
+    assert sorted((r.doc_id, r.text) for r in remove_repeated_passages(docs).collect()) == [
+        (1, text + " One end."), (2, "Another end.")]
 
 
 def test_passages_without_two_whole_sentences(spark):
@@ -111,6 +113,7 @@ def test_passages_without_two_whole_sentences(spark):
     texts = [f"{some(30)} {plain} {some(5)}", f"{some(4)} {plain} {some(40)}", f"A. {marked} {some(5)}", f"B. {marked} {some(6)}",
              f"前言。{chinese}", f"再见。{chinese}"]
     got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
-    assert set(got) == {1, 3, 5}
+    assert set(got) == set(range(6)) and {i for i, r in got.items() if r.n_removed} == {1, 3, 5}
+    assert all(got[i].text == texts[i] and got[i].removed == [] for i in (0, 2, 4))
     assert len(got[1].removed) == 1 and len(got[1].removed[0].split()) > 30 and got[1].removed[0].strip() in plain
     assert got[3].removed == [marked + " "] and got[5].removed == [chinese]

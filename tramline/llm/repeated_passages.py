@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.graph.iterate import materialize
+from tramline.graph.iterate import RoundStore, materialize
 from tramline.llm.per_text import map_texts
 from tramline.llm.text_arrays import PLAIN_WORDS, range_hashes, utf8, words_of
 from tramline.session import path_join
@@ -123,21 +123,23 @@ def without_sentences(raw: bytes, gone: np.ndarray) -> tuple[bytes, list[str]]:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The texts that repeat a passage of another text or of their own, without it.
+    """All texts, without the passages that they repeat from another text or from their own.
 
     ``docs`` has doc_id (integer) and text; other columns are ignored. A
     passage stays where it comes first: in the row with the smallest id (a null
     id is smallest; rows with one id go by a hash of their text), at its first
-    place. Returns, for changed texts only, doc_id, text (what is left),
-    removed (the passages taken out, in order) and n_removed (sentences, and
-    clauses of long ones).
+    place. Returns doc_id, text (what is left), removed (the passages taken out,
+    in order) and n_removed (sentences, and clauses of long ones; 0 if the text
+    is as it was).
     Rows that are equal in id and text count as one. Null, empty and very short
     texts have no runs and are never changed.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    runs = materialize(spark, map_texts(docs, _run_rows, {
-        "begin": "array<bigint>", "end": "array<bigint>", "hash": "array<bigint>"}), "sentence-runs")
+    # The runs take about as much space as the texts, and go once the repeated sentences are known.
+    stored = RoundStore(spark, "repeated-sentences")
+    runs, _ = stored.write(map_texts(docs, _run_rows, {
+        "begin": "array<bigint>", "end": "array<bigint>", "hash": "array<bigint>"}))
     every = runs.select("doc_id", "row", F.explode(F.arrays_zip("begin", "end", "hash")).alias("run")).select(
         "doc_id", "row", F.col("run.begin").alias("begin"), F.col("run.end").alias("end"), F.col("run.hash").alias("hash"))
     place = F.struct("doc_id", "row", "begin")
@@ -152,21 +154,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = (found.filter(place != F.col("first"))
                 .groupBy("row").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set(
                     F.sequence("begin", F.col("end") - 1))))).alias("gone")))
-    repeated = materialize(spark, repeated, "repeated-sentences")
-    texts = docs.join(repeated, "row").dropDuplicates(["row"]).select("doc_id", "gone", "text")
+    repeated, _ = stored.write(repeated)
+    texts = docs.join(repeated, "row", "left").dropDuplicates(["row"]).select("doc_id", "gone", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gone = [np.array(x) for x in batch.column("gone").to_pylist()]
-            made = [without_sentences(utf8(t), g) for t, g in zip(batch.column("text").to_pylist(), gone)]
+            texts, removed, gone = batch.column("text").to_pylist(), [[]] * len(batch), batch.column("gone").to_pylist()
+            for i, sentences in enumerate(gone):
+                if sentences:
+                    left, removed[i] = without_sentences(utf8(texts[i]), np.array(sentences))
+                    texts[i] = left.decode("utf-8", "surrogatepass")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([t.decode("utf-8", "surrogatepass") for t, _ in made], pa.string()),
-                 pa.array([r for _, r in made], pa.list_(pa.string())), pa.array([len(g) for g in gone], pa.int64())],
+                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.list_(pa.string())),
+                 pa.array([len(g or []) for g in gone], pa.int64())],
                 names=["doc_id", "text", "removed", "n_removed"])
 
     return texts.mapInArrow(cut, "doc_id bigint, text string, removed array<string>, n_removed bigint")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that repeat a passage, without it; see :func:`remove_repeated_passages`."""
+    """All documents without the passages that they repeat; see :func:`remove_repeated_passages`."""
     return remove_repeated_passages(spark.read.parquet(path_join(data_dir, "documents.parquet")))
