@@ -86,13 +86,13 @@ def test_ranking_tiers(spark, folder):
 @pytest.mark.parametrize("model_type", ["random_forest", "gradient_boosting"])
 def test_many_rows_are_fitted_by_their_combinations(spark, monkeypatch, model_type):
     # Made-up delays that depend on hour and weather, with a spread of their own.
-    rows = spark.range(6000).select(
+    rows = spark.range(20_000).select(
         F.col("id").cast("string").alias("obs_id"), (F.col("id") % 24).cast("int").alias("hour"), F.lit(0).alias("is_rush_hour"),
         F.lit(3).alias("route_type"), F.lit("Midday").alias("time_period"), F.when(F.col("id") % 7 > 0, "Bus").alias("route_type_name"),
         F.lit(2).alias("stop_sequence"), F.lit(0).alias("is_first_stop"), F.lit(0).alias("is_last_stop"),
         (F.col("id") % 5 % 3).cast("int").alias("weather_condition"))
     rows = rows.withColumn("delay_minutes", F.col("hour") / 4 + 3 * F.col("weather_condition") + F.pmod(F.hash("obs_id"), F.lit(100)) / 50).cache()
-    small = {"random_forest": {"num_trees": 10, "max_depth": 5}, "gradient_boosting": {"max_iter": 2, "max_depth": 3}}[model_type]
+    small = {"random_forest": {"num_trees": 10}, "gradient_boosting": {"max_iter": 2, "max_depth": 3}}[model_type]
     single = ml.fit_delay_model(rows, model_type, **small)
     combined = ml.combined_rows(rows)
     assert combined.count() <= ml.PARTS * rows.select(*ml.FEATURES).distinct().count() < rows.count()
@@ -104,4 +104,4 @@ def test_many_rows_are_fitted_by_their_combinations(spark, monkeypatch, model_ty
     both = single.predict(rows).withColumnRenamed("prediction", "one").drop("delay_minutes")
     apart = both.join(many.predict_many(rows).select("obs_id", "prediction"), "obs_id").agg(
         F.count("prediction"), F.max(F.abs(F.col("one") - F.col("prediction")))).first()
-    assert apart[0] == 6000 and apart[1] < (0.25 if model_type == "random_forest" else 1e-6)
+    assert apart[0] == 20_000 and apart[1] < (0.25 if model_type == "random_forest" else 1e-6)
