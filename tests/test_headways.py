@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tramline.operators.headways import route_headways
 
@@ -23,3 +24,14 @@ def test_headways_by_date(spark):
              ("R", None, "A"): (1, 25200, 25200, None, None)}
     busier = plain | {("R", 0, "A"): (4, 28800, 92400, 1060 / 3, 1030.0)}
     assert got == {(day, *key): value for day, rows in ((monday, plain), (tuesday, busier), (wednesday, plain)) for key, value in rows.items()}
+
+
+def test_departures_are_not_repeated_for_each_set_of_services(spark, capsys):
+    trips = spark.createDataFrame([("T1", "R", "week", 0)], "trip_id string, route_id string, service_id string, direction_id int")
+    stop_times = spark.createDataFrame([("T1", 1, "A", "08:00:00"), ("T1", 2, "B", "08:05:00")],
+                                       "trip_id string, stop_sequence int, stop_id string, departure_time string")
+    active = spark.createDataFrame([("week", dt.date(2026, 3, 2))], "service_id string, service_date date")
+    route_headways(stop_times, trips, active).explain()
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    by_stop = [re.sub(r"#\d+", "", keys) for keys in shuffles if "stop_id" in keys]
+    assert by_stop == ["route_id, direction_id, stop_id"]
